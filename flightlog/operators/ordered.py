@@ -148,3 +148,32 @@ def with_neighbours(df: DataFrame, order: list[str], carried: list[str], groups:
         )
     base = [c for c in cols]
     return joined.select(*base, *fixed)
+
+
+def global_position(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..N in ``order`` without gathering them in one task.
+
+    Rows are range-partitioned and sorted once (checkpointed so both passes
+    see the same partitions); each partition's row count gives it an offset
+    through a prefix sum over one row per partition, and each row adds its
+    index inside the partition.  Rows equal in ``order`` get distinct
+    positions in an arbitrary order among themselves.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .checkpoint(eager=True)
+        .withColumn(PID, F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    counts = ranged.groupBy(PID).agg(F.count("*").alias("_n"), F.min("_mid").alias("_first_id"))
+    counts = counts.select(
+        PID, "_first_id",
+        (F.sum("_n").over(Window.orderBy(PID).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    joined = ranged.join(F.broadcast(counts), PID)
+    pos = (F.coalesce(F.col("_offset"), F.lit(0)) + (F.col("_mid") - F.col("_first_id")) + 1).cast("bigint")
+    return joined.select(pos.alias(name), *df.columns)
