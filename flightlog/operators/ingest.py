@@ -34,7 +34,7 @@ OBSERVATION_COLUMNS = [
 
 
 def parse_log(log: DataFrame) -> DataFrame:
-    """Parse every raw line (batch_id, line_no, line) and flag it.
+    """Parse every raw line (batch_id, line_no, line, any other columns kept) and flag it.
 
     Adds: record (line without CR and quotes), n_fields, blank, ts, location
     (trimmed text), x, y, t_int (integer temperature or NULL), observatory
@@ -43,7 +43,7 @@ def parse_log(log: DataFrame) -> DataFrame:
     parts = split_record(clean_record(F.col("line")))
     f_time, f_loc, f_temp, f_code = (field(parts, i) for i in range(RECORD_FIELDS))
     staged = log.select(
-        "batch_id", "line_no", "line",
+        *log.columns,
         F.size(parts).alias("n_fields"),
         all_fields_blank(parts).alias("blank"),
         parse.minute_timestamp(f_time).alias("ts"),
