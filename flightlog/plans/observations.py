@@ -219,3 +219,12 @@ def invalid_count_compat(spark: SparkSession, folder: str) -> DataFrame:
 def observatory_report_compat(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return compat.observatory_report_compat(tables.balloon_log(spark, folder), tables.observatories(spark, folder))
+
+
+def partition_observations_by_day(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Publish observations partitioned by UTC date; returns rows written per day."""
+    from flightlog.session import scratch_path
+
+    target = path or scratch_path(spark, "observations-by-day")
+    report.write_by_day(_obs(spark, folder), target)
+    return report.rows_per_day(spark, target)

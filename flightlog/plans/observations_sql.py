@@ -297,3 +297,66 @@ SELECT observatory, issues FROM (
   ], lambda r: r IS NOT NULL) AS issues
   FROM observatories
 ) WHERE len(issues) > 0"""
+
+# Legacy (compatible) figures: nothing trimmed, dropped or rejected.
+LEGACY_CTES = r"""
+WITH raw AS (
+  SELECT batch_id, line_no,
+         string_split(regexp_replace(regexp_replace(line, '\r$', ''), '(?s)^"(.*)",?$', '\1'), '|') AS parts
+  FROM balloon_log
+), f AS (
+  SELECT batch_id, line_no, parts[1] AS f1, parts[2] AS f2, parts[3] AS f3, parts[4] AS f4 FROM raw
+), p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(f3, '[+-]?[0-9]+(\.[0-9]*)?') THEN try_cast(regexp_extract(f3, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS t,
+    CASE WHEN regexp_full_match(string_split(f2, ',')[1], '[+-]?[0-9]+(\.[0-9]*)?')
+         THEN try_cast(regexp_extract(string_split(f2, ',')[1], '^([+-]?[0-9]+)', 1) AS BIGINT) END AS x,
+    CASE WHEN regexp_full_match(string_split(f2, ',')[2], '[+-]?[0-9]+(\.[0-9]*)?')
+         THEN try_cast(regexp_extract(string_split(f2, ',')[2], '^([+-]?[0-9]+)', 1) AS BIGINT) END AS y
+  FROM f
+), m AS (
+  SELECT avg(t) FILTER (WHERE f4 = 'AU') AS m_au, avg(t) FILTER (WHERE f4 = 'US') AS m_us,
+         avg(t) FILTER (WHERE f4 = 'FR') AS m_fr, avg(t) FILTER (WHERE f4 = 'OTH') AS m_oth FROM p
+), r AS (
+  SELECT p.*, CASE WHEN (t IS NULL OR t = 0) AND f4 = 'AU' THEN m_au WHEN (t IS NULL OR t = 0) AND f4 = 'US' THEN m_us
+                   WHEN (t IS NULL OR t = 0) AND f4 = 'FR' THEN m_fr WHEN (t IS NULL OR t = 0) AND f4 = 'OTH' THEN m_oth
+                   ELSE t::DOUBLE END AS rt
+  FROM p, m
+), c AS (
+  SELECT *, CASE f4 WHEN 'AU' THEN rt WHEN 'US' THEN (rt - 32.0) * 0.556 ELSE rt - 273.15 END AS celsius FROM r
+), st AS (
+  SELECT observatory AS code, temp_unit, dist_unit,
+    CASE WHEN regexp_full_match(string_split(location, ',')[1], '[+-]?[0-9]+(\.[0-9]*)?')
+         THEN try_cast(regexp_extract(string_split(location, ',')[1], '^([+-]?[0-9]+)', 1) AS BIGINT) END AS sx,
+    CASE WHEN regexp_full_match(string_split(location, ',')[2], '[+-]?[0-9]+(\.[0-9]*)?')
+         THEN try_cast(regexp_extract(string_split(location, ',')[2], '^([+-]?[0-9]+)', 1) AS BIGINT) END AS sy
+  FROM observatories
+), compat AS (
+  SELECT 'min_temperature' AS statistic, NULL::VARCHAR AS observatory, min(celsius) AS value FROM c
+  UNION ALL SELECT 'max_temperature', NULL, max(celsius) FROM c
+  UNION ALL SELECT 'mean_temperature', NULL, (m_au + (m_fr - 273.15) + (m_us - 32.0) * 0.556 + m_oth) / 4.0 FROM m
+  UNION ALL SELECT 'observations', code, (SELECT count(*) FROM p WHERE f4 = code)::DOUBLE
+            FROM (VALUES ('AU'), ('US'), ('FR'), ('OTH')) v(code)
+  UNION ALL SELECT 'distance_travelled', NULL, coalesce(sum(sqrt((x - sx)::DOUBLE ^ 2 + (y - sy)::DOUBLE ^ 2)), 0.0)
+            FROM p JOIN st ON p.f4 = st.code WHERE p.f4 IN ('AU', 'US', 'FR', 'OTH')
+)
+"""
+
+FLIGHT_STATISTICS_COMPAT_SQL = LEGACY_CTES + "SELECT * FROM compat"
+
+FLIGHT_STATISTICS_PRINTED_SQL = LEGACY_CTES + "SELECT statistic, observatory, trunc(value)::BIGINT AS value FROM compat"
+
+INVALID_COUNT_COMPAT_SQL = LEGACY_CTES.replace("), m AS (", r"""), d AS (
+  SELECT *, regexp_extract(f1, '^([0-9]{4})(-([0-9]{2})(-([0-9]{2})([T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?)?)?)?$',
+                           ['y', 'a', 'mo', 'b', 'dd', 'c', 'h', 'mi', 'e', 's']) AS g
+  FROM p
+), m AS (""") + """
+SELECT count(*) FILTER (WHERE f3 IS NULL OR t IS NULL OR t = 0 OR f4 IS NULL OR f4 = ' ' OR f2 IS NULL OR f2 = ' '
+                        OR f2 = '0,0' OR ts IS NULL) AS invalid_rows,
+       count(*) AS all_rows
+FROM (SELECT *, CASE WHEN regexp_full_match(f1, '[0-9]{4}(-[0-9]{2}(-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?)?)?')
+     THEN try_strptime(g.y || '-' || coalesce(nullif(g.mo, ''), '01') || '-' || coalesce(nullif(g.dd, ''), '01') || ' ' ||
+          coalesce(nullif(g.h, ''), '00') || ':' || coalesce(nullif(g.mi, ''), '00') || ':' || coalesce(nullif(g.s, ''), '00'),
+          '%Y-%m-%d %H:%M:%S') END AS ts FROM d)"""
+
+PARTITION_OBSERVATIONS_BY_DAY_SQL = OBSERVATION_CTES + "SELECT CAST(ts AS DATE) AS day, count(*) AS rows FROM obs GROUP BY 1"
