@@ -15,12 +15,18 @@ RECORD_FIELDS = 4
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def unwrap_quotes(line: Column) -> Column:
     """Unwrap a record written as ``"record",`` or ``"record"``."""
-    return F.regexp_replace(line, r'(?s)^"(.*)",?\z', "$1")
+    n = F.length(line)
+    quoted = line.startswith('"')
+    return (
+        F.when(quoted & (n >= 3) & line.endswith('",'), line.substr(F.lit(2), n - 3))
+        .when(quoted & (n >= 2) & line.endswith('"'), line.substr(F.lit(2), n - 2))
+        .otherwise(line)
+    )
 
 
 def clean_record(line: Column) -> Column:
@@ -46,3 +52,18 @@ def field(parts: Column, index: int) -> Column:
 def all_fields_blank(parts: Column) -> Column:
     """True when every field of the record is empty after trimming."""
     return F.forall(parts, lambda p: trim_field(p) == F.lit(""))
+
+
+def record_field(record: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a record, trimmed; an absent field is empty."""
+    return trim_field(F.split_part(record, F.lit("|"), F.lit(index + 1)))
+
+
+def field_count(record: Column) -> Column:
+    """Number of pipe-separated fields (an empty record has one)."""
+    return F.length(record) - F.length(F.replace(record, F.lit("|"), F.lit(""))) + 1
+
+
+def blank_record(record: Column) -> Column:
+    """True when every field is empty after trimming: only pipes and trimmed characters."""
+    return F.translate(record, "|" + FIELD_TRIM, "") == ""

@@ -8,11 +8,11 @@ tables, so the log itself is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlog.functions import parse, units
-from flightlog.functions.text import RECORD_FIELDS, all_fields_blank, clean_record, field, split_record
+from flightlog.functions.text import RECORD_FIELDS, blank_record, clean_record, field_count, record_field
 from flightlog.operators.broadcast import BROADCAST_ROW_LIMIT, bounded_broadcast
 from flightlog.sources.stations import read_stations
 
@@ -40,12 +40,12 @@ def parse_log(log: DataFrame) -> DataFrame:
     (trimmed text), x, y, t_int (integer temperature or NULL), observatory
     (trimmed, upper-cased), reasons (array of reject reasons) and rejected.
     """
-    parts = split_record(clean_record(F.col("line")))
-    f_time, f_loc, f_temp, f_code = (field(parts, i) for i in range(RECORD_FIELDS))
+    record = clean_record(F.col("line"))
+    f_time, f_loc, f_temp, f_code = (record_field(record, i) for i in range(RECORD_FIELDS))
     staged = log.select(
         *log.columns,
-        F.size(parts).alias("n_fields"),
-        all_fields_blank(parts).alias("blank"),
+        field_count(record).alias("n_fields"),
+        blank_record(record).alias("_blank"),
         parse.minute_timestamp(f_time).alias("ts"),
         f_loc.alias("location"),
         parse.location_part(f_loc, 1).alias("x"),
@@ -62,7 +62,11 @@ def parse_log(log: DataFrame) -> DataFrame:
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     rejected = checks[0][1] | checks[1][1] | checks[2][1] | checks[3][1]
-    return staged.withColumn("reasons", reasons).withColumn("rejected", ~F.col("blank") & rejected)
+    # The flags come out of a generator: filters on them stay above it, so the
+    # parse runs once per line in one projection (sharing the cleaned record)
+    # instead of being copied into a filter pushed down to the scan.
+    flags = F.struct(F.col("_blank").alias("blank"), reasons.alias("reasons"), (~F.col("_blank") & rejected).alias("rejected"))
+    return staged.select(*staged.columns, F.inline(F.array(flags))).drop("_blank")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
@@ -74,38 +78,54 @@ def kept_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("blank") & ~F.col("rejected"))
 
 
-def lookup_table(lookup: DataFrame) -> DataFrame:
-    """One canonical lookup row per code: units, station and the label words.
+LOOKUP_FIELDS = ("temp_unit", "dist_unit", "station_x", "station_y", "temp_word", "dist_word")
+
+
+class PreparedLookup:
+    """The observatory lookup canonicalised once and held as a small broadcast table.
 
-    Codes that collide after trimming and upper-casing keep the row whose raw
-    code sorts first, so the result is deterministic.
+    ``table`` has one row per code (codes that collide after trimming and
+    upper-casing keep the row whose stored code sorts first); ``catch_all``
+    holds the station and label words of the OTH row for unlisted codes.
+    The lookup is a dimension table: its size is checked when it is fetched,
+    and one that is too large is refused rather than broadcast.
     """
-    first = Window.partitionBy("observatory").orderBy("_raw")
-    return (
-        read_stations(lookup, keep=["temp_word", "dist_word", "_raw"])
-        .withColumn("_r", F.row_number().over(first))
-        .where("_r = 1")
-        .drop("_r", "_raw")
-    )
 
+    def __init__(self, lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+        canonical = read_stations(lookup, keep=["temp_word", "dist_word", "_raw"])
+        rows = canonical.limit(max_rows + 1).collect()
+        if len(rows) > max_rows:
+            raise ValueError(f"the observatory lookup has more than {max_rows} rows")
+        first: dict = {}
+        for r in sorted(rows, key=lambda r: (r["observatory"] is None, r["observatory"] or "", r["_raw"] or "")):
+            first.setdefault(r["observatory"], r)
+        schema = canonical.drop("_raw").schema
+        kept = [tuple(r[f.name] for f in schema.fields) for r in first.values()]
+        self.table = F.broadcast(lookup.sparkSession.createDataFrame(kept, schema))
+        oth = first.get(CATCH_ALL)
+        self.catch_all = {c: (oth[c] if oth is not None else None) for c in LOOKUP_FIELDS[2:]}
+
+
+def prepare_lookup(lookup) -> PreparedLookup:
+    return lookup if isinstance(lookup, PreparedLookup) else PreparedLookup(lookup)
 
-LOOKUP_FIELDS = ("temp_unit", "dist_unit", "station_x", "station_y", "temp_word", "dist_word")
 
+def lookup_table(lookup) -> DataFrame:
+    """One canonical lookup row per code: units, station and the label words."""
+    return prepare_lookup(lookup).table
 
-def attach_units(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+
+def attach_units(rows: DataFrame, lookup) -> DataFrame:
     """Units, station and label words for each row's code; unlisted codes fall back.
 
     Adds temp_unit, dist_unit, station_x, station_y, temp_word, dist_word and
     listed.  Unlisted codes keep their own code and take Kelvin, km, and the
-    station and label words of the catch-all row.  The lookup is a dimension
-    table whose size is checked before it is broadcast.
+    station and label words of the catch-all row.  ``lookup`` is the raw
+    lookup table or a PreparedLookup.
     """
-    table = bounded_broadcast(lookup_table(lookup), BROADCAST_ROW_LIMIT)
-    listed = table.select(F.col("observatory").alias("_code"), *[F.col(c).alias(f"_l_{c}") for c in LOOKUP_FIELDS])
-    # The catch-all row is one row of the size-checked lookup; its station and
-    # words become literals of the plan.
-    found = table.where(F.col("observatory") == CATCH_ALL).select(*LOOKUP_FIELDS[2:]).limit(1).collect()
-    catch_all = found[0].asDict() if found else {c: None for c in LOOKUP_FIELDS[2:]}
+    prepared = prepare_lookup(lookup)
+    listed = prepared.table.select(F.col("observatory").alias("_code"), *[F.col(c).alias(f"_l_{c}") for c in LOOKUP_FIELDS])
+    catch_all = prepared.catch_all
     joined = rows.join(F.broadcast(listed), rows["observatory"] == listed["_code"], "left")
     is_listed = F.col("_code").isNotNull()
     fallback = {
@@ -134,17 +154,31 @@ def with_repair_flag(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("needs_repair", needs)
 
 
+def resolve_observations(log: DataFrame, lookup) -> DataFrame:
+    """Kept rows with units, station, km positions and the repair flag, without the repair.
+
+    ``repaired`` marks rows whose temperature needs repair; ``temperature_c``
+    is the Celsius value of readings that need none and NULL otherwise.  Jobs
+    that never use a repaired temperature read this frame and skip the repair
+    pass over the log.
+    """
+    resolved = with_repair_flag(attach_units(kept_lines(parse_log(log)), prepare_lookup(lookup)))
+    return (
+        resolved.withColumn("repaired", F.col("needs_repair"))
+        .withColumn("temperature_c", F.when(~F.col("needs_repair"), units.to_celsius(F.col("t_int"), F.col("temp_unit"))))
+        .withColumn("x_km", units.to_km(F.col("x"), F.col("dist_unit")))
+        .withColumn("y_km", units.to_km(F.col("y"), F.col("dist_unit")))
+    )
+
+
 def enrich(resolved: DataFrame, means: DataFrame) -> DataFrame:
-    """Apply the repair and derive Celsius and km values."""
+    """Apply the repair: temperature and temperature_c for every row, repaired ones included."""
     m = means.select(F.col("observatory").alias("_m_code"), "mean_native")
     joined = resolved.join(m, resolved["observatory"] == m["_m_code"], "left").drop("_m_code")
     temperature = F.when(F.col("needs_repair"), F.col("mean_native")).otherwise(F.col("t_int").cast("double"))
     return (
         joined.withColumn("temperature", temperature)
-        .withColumn("repaired", F.col("needs_repair"))
         .withColumn("temperature_c", units.to_celsius(F.col("temperature"), F.col("temp_unit")))
-        .withColumn("x_km", units.to_km(F.col("x"), F.col("dist_unit")))
-        .withColumn("y_km", units.to_km(F.col("y"), F.col("dist_unit")))
     )
 
 
@@ -156,7 +190,7 @@ def ingest(log: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAS
     mean_native for downstream reports.  The repair means are computed by a
     partial (map-side) aggregation per code, checked for size and broadcast.
     """
-    resolved = with_repair_flag(attach_units(kept_lines(parse_log(log)), lookup))
+    resolved = resolve_observations(log, lookup)
     means = bounded_broadcast(repair_means(resolved), max_broadcast_rows)
     return enrich(resolved, means)
 

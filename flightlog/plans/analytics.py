@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlog.operators import approx, models, robust
-from flightlog.plans.observations import _obs
+from flightlog.plans.observations import _obs, _resolved
 from flightlog.sources import tables
 
 
@@ -14,11 +14,11 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_minutes(_obs(spark, folder))
+    return approx.approx_distinct_minutes(_resolved(spark, folder))
 
 
 def approx_arrival_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_arrival_delay_percentiles(_obs(spark, folder), tables.relay_batches(spark, folder))
+    return approx.approx_arrival_delay_percentiles(_resolved(spark, folder), tables.relay_batches(spark, folder))
 
 
 def sample_log_lines(spark: SparkSession, folder: str, rate: float = 0.01, seed: int = 0) -> DataFrame:
@@ -26,19 +26,19 @@ def sample_log_lines(spark: SparkSession, folder: str, rate: float = 0.01, seed:
 
 
 def sigma_clipped_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return robust.sigma_clipped_temperature(_obs(spark, folder))
+    return robust.sigma_clipped_temperature(_resolved(spark, folder))
 
 
 def despiked_path_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return robust.despiked_path_distance(_obs(spark, folder))
+    return robust.despiked_path_distance(_resolved(spark, folder))
 
 
 def learned_temperature_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    return models.learned_temperature_imputation(_obs(spark, folder))
+    return models.learned_temperature_imputation(_resolved(spark, folder))
 
 
 def imputation_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    return models.imputation_holdout_rmse(_obs(spark, folder))
+    return models.imputation_holdout_rmse(_resolved(spark, folder))
 
 
 def temperature_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +46,4 @@ def temperature_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trajectory_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.trajectory_forecast(_obs(spark, folder))
+    return models.trajectory_forecast(_resolved(spark, folder))

@@ -19,6 +19,12 @@ def _obs(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.observations(_enriched(spark, folder))
 
 
+def _resolved(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows without the repair pass (temperature_c only for readings needing no repair)."""
+    use_utc(spark)
+    return ingest.resolve_observations(tables.balloon_log(spark, folder), tables.observatories(spark, folder))
+
+
 def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, validated, unit-resolved observations with repaired temperatures."""
     return _obs(spark, folder)
@@ -37,19 +43,19 @@ def read_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_units(spark: SparkSession, folder: str) -> DataFrame:
     """Units and station of every code seen in the log; unlisted codes fall back."""
-    return ingest.resolve_units(_enriched(spark, folder))
+    return ingest.resolve_units(_resolved(spark, folder))
 
 
 def count_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.count_by_observatory(_obs(spark, folder))
+    return stats.count_by_observatory(_resolved(spark, folder))
 
 
 def mean_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.mean_by_observatory(_enriched(spark, folder))
+    return stats.mean_by_observatory(_resolved(spark, folder))
 
 
 def mean_celsius_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.mean_celsius_by_observatory(_enriched(spark, folder))
+    return stats.mean_celsius_by_observatory(_resolved(spark, folder))
 
 
 def mean_of_observatory_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,23 +63,23 @@ def mean_of_observatory_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_station_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.total_station_distance(_enriched(spark, folder))
+    return stats.total_station_distance(_resolved(spark, folder))
 
 
 def station_distance_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.station_distance_by_observatory(_enriched(spark, folder))
+    return stats.station_distance_by_observatory(_resolved(spark, folder))
 
 
 def path_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return path.path_distance(_obs(spark, folder))
+    return path.path_distance(_resolved(spark, folder))
 
 
 def daily_path_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return path.daily_path_distance(_obs(spark, folder))
+    return path.daily_path_distance(_resolved(spark, folder))
 
 
 def speed_outliers(spark: SparkSession, folder: str, limit: float = path.SPEED_LIMIT_KMH) -> DataFrame:
-    return path.speed_outliers(_obs(spark, folder), limit)
+    return path.speed_outliers(_resolved(spark, folder), limit)
 
 
 def flight_statistics(spark: SparkSession, folder: str, stats_wanted=None) -> DataFrame:
@@ -95,10 +101,8 @@ def join_stations_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Observations inner-joined with the lookup on the exact code; unlisted codes drop out."""
     from pyspark.sql import functions as F
 
-    from flightlog.operators.broadcast import bounded_broadcast
-
     obs = _obs(spark, folder).select("batch_id", "line_no", "ts", "observatory", "x", "y", "temperature")
-    st = bounded_broadcast(ingest.lookup_table(tables.observatories(spark, folder))).select(
+    st = ingest.lookup_table(tables.observatories(spark, folder)).select(
         "observatory", "temp_unit", "dist_unit", "station_x", "station_y")
     return obs.join(st, "observatory").select(
         "batch_id", "line_no", "ts", "observatory", "x", "y", "temperature",
@@ -135,15 +139,15 @@ def hourly_temperature_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_track_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.flight_track_hourly(_obs(spark, folder))
+    return summaries.flight_track_hourly(_resolved(spark, folder))
 
 
 def flight_bounding_box(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.flight_bounding_box(_obs(spark, folder))
+    return summaries.flight_bounding_box(_resolved(spark, folder))
 
 
 def observatory_activity_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.observatory_activity_windows(_obs(spark, folder))
+    return summaries.observatory_activity_windows(_resolved(spark, folder))
 
 
 def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,31 +155,31 @@ def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unlisted_observatory_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.unlisted_observatory_summary(_enriched(spark, folder))
+    return summaries.unlisted_observatory_summary(_resolved(spark, folder))
 
 
 def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.late_arrival_summary(_obs(spark, folder), tables.relay_batches(spark, folder))
+    return summaries.late_arrival_summary(_resolved(spark, folder), tables.relay_batches(spark, folder))
 
 
 def post_code_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.post_code_mismatch(_obs(spark, folder), tables.relay_batches(spark, folder))
+    return summaries.post_code_mismatch(_resolved(spark, folder), tables.relay_batches(spark, folder))
 
 
 def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.temperature_anomalies(_obs(spark, folder))
+    return summaries.temperature_anomalies(_resolved(spark, folder))
 
 
 def unit_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.unit_consistency_check(_obs(spark, folder))
+    return summaries.unit_consistency_check(_resolved(spark, folder))
 
 
 def silence_gaps(spark: SparkSession, folder: str, threshold_minutes: int = 60) -> DataFrame:
-    return sessions.silence_gaps(_obs(spark, folder), threshold_minutes)
+    return sessions.silence_gaps(_resolved(spark, folder), threshold_minutes)
 
 
 def relay_contact_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
-    return sessions.relay_contact_sessions(_obs(spark, folder), gap_minutes)
+    return sessions.relay_contact_sessions(_resolved(spark, folder), gap_minutes)
 
 
 def batch_manifest_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from flightlog.functions import units
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.operators.delivery import _exists, arrival_key, earliest_per_line
 from flightlog.operators.incremental import validated_rows
+from flightlog.operators.ingest import prepare_lookup
 from flightlog.sources.tables import spread
 
 LOG_SCHEMA = "batch_id bigint, line_no int, line string"
@@ -54,6 +55,7 @@ def _epochs(spark: SparkSession, path: str) -> DataFrame | None:
 
 def validate_lines(stream: DataFrame, lookup: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str) -> None:
     """Write valid rows (no repair) and rejected rows with reasons, per micro-batch."""
+    lookup = prepare_lookup(lookup)
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = spread(batch).persist()
@@ -94,7 +96,7 @@ class HourlyTemperature:
 
     def __init__(self, spark: SparkSession, lookup: DataFrame, batches: DataFrame, root: str,
                  delay_hours: int = WATERMARK_DELAY_HOURS):
-        self.spark, self.lookup, self.batches = spark, lookup, batches
+        self.spark, self.lookup, self.batches = spark, prepare_lookup(lookup), batches
         self.root = root.rstrip("/")
         self.delay = delay_hours
 
