@@ -39,12 +39,20 @@ def hourly_temperature_series(obs: DataFrame) -> DataFrame:
 
 
 def flight_track_hourly(obs: DataFrame) -> DataFrame:
-    """One track point per hour: the hour's first position in (ts, x_km, y_km) order."""
-    first = F.min(F.struct("ts", "x_km", "y_km"))
+    """One track point per hour: the hour's first position in (ts, x_km, y_km) order.
+
+    A numeric aggregate finds each hour's first minute and row count; only the
+    rows of that minute are then ordered by position, so the row-valued
+    minimum runs over a handful of rows per hour.
+    """
+    rows = obs.where(F.col("ts").isNotNull()).withColumn("hour", hour_of(F.col("ts")))
+    firsts = bounded_broadcast(rows.groupBy("hour").agg(F.min("ts").alias("ts"), F.count("*").alias("points")))
+    first = F.min(F.struct("x_km", "y_km"))
     return (
-        obs.groupBy(hour_of(F.col("ts")).alias("hour"))
-        .agg(first.alias("p"), F.count("*").alias("points"))
-        .select("hour", F.col("p.ts").alias("ts"), F.col("p.x_km").alias("x_km"), F.col("p.y_km").alias("y_km"), "points")
+        rows.join(firsts, ["hour", "ts"])
+        .groupBy("hour", "ts", "points")
+        .agg(first.alias("p"))
+        .select("hour", "ts", F.col("p.x_km").alias("x_km"), F.col("p.y_km").alias("y_km"), "points")
     )
 
 
