@@ -68,9 +68,15 @@ def holdout_split(rows: DataFrame, fraction: float = 0.1, seed: int = 7) -> tupl
     return tagged.where(F.col("_u") >= fraction).drop("_u"), tagged.where(F.col("_u") < fraction).drop("_u")
 
 
-def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """RMSE on held-out readings of the time profile and of the per-code mean."""
+def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7, evaluate_where=None) -> DataFrame:
+    """RMSE on held-out readings of the time profile and of the per-code mean.
+
+    ``evaluate_where`` optionally restricts the held-out rows scored (for
+    example to physically plausible readings); training always uses all.
+    """
     train, held = holdout_split(training_rows(obs), fraction, seed)
+    if evaluate_where is not None:
+        held = held.where(evaluate_where)
     profile = fit_time_profile(train)
     code_mean = train.groupBy("observatory").agg(F.avg("temperature_c").alias("code_mean"))
     scored = apply_time_profile(held, profile).join(code_mean, "observatory", "left")
