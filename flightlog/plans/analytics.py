@@ -38,7 +38,11 @@ def learned_temperature_imputation(spark: SparkSession, folder: str) -> DataFram
 
 
 def imputation_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    return models.imputation_holdout_rmse(_resolved(spark, folder))
+    """Hold-out RMSE of the learned time profile against per-code means, on plausible readings."""
+    from pyspark.sql import functions as F
+
+    return models.imputation_holdout_rmse(_resolved(spark, folder),
+                                          evaluate_where=F.col("temperature_c").between(-150.0, 100.0))
 
 
 def temperature_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
