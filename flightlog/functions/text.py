@@ -44,16 +44,6 @@ def trim_field(value: Column) -> Column:
     return F.btrim(value, F.lit(FIELD_TRIM))
 
 
-def field(parts: Column, index: int) -> Column:
-    """Field ``index`` (0-based) trimmed; an absent field is the empty string."""
-    return trim_field(F.coalesce(F.get(parts, index), F.lit("")))
-
-
-def all_fields_blank(parts: Column) -> Column:
-    """True when every field of the record is empty after trimming."""
-    return F.forall(parts, lambda p: trim_field(p) == F.lit(""))
-
-
 def record_field(record: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a record, trimmed; an absent field is empty."""
     return trim_field(F.split_part(record, F.lit("|"), F.lit(index + 1)))

@@ -42,31 +42,37 @@ def parse_log(log: DataFrame) -> DataFrame:
     """
     record = clean_record(F.col("line"))
     f_time, f_loc, f_temp, f_code = (record_field(record, i) for i in range(RECORD_FIELDS))
-    staged = log.select(
-        *log.columns,
-        field_count(record).alias("n_fields"),
-        blank_record(record).alias("_blank"),
-        parse.minute_timestamp(f_time).alias("ts"),
-        f_loc.alias("location"),
-        parse.location_part(f_loc, 1).alias("x"),
-        parse.location_part(f_loc, 2).alias("y"),
-        parse.integer_temperature(f_temp).alias("t_int"),
-        F.upper(f_code).alias("observatory"),
-    )
+    parsed = {
+        "n_fields": field_count(record),
+        "blank": blank_record(record),
+        "ts": parse.minute_timestamp(f_time),
+        "location": f_loc,
+        "x": parse.location_part(f_loc, 1),
+        "y": parse.location_part(f_loc, 2),
+        "t_int": parse.integer_temperature(f_temp),
+        "observatory": F.upper(f_code),
+    }
+    staged = log.select(*log.columns, *[expr.alias("_p_" + name) for name, expr in parsed.items()])
+    p = {name: F.col("_p_" + name) for name in parsed}
     checks: list[tuple[str, Column]] = [
-        (FIELD_COUNT, F.col("n_fields") != RECORD_FIELDS),
-        (BAD_TIMESTAMP, F.col("ts").isNull()),
-        (BAD_LOCATION, F.col("x").isNull() | F.col("y").isNull()),
-        (MISSING_OBSERVATORY, F.col("observatory") == ""),
-        (MISSING_TEMPERATURE, F.col("t_int").isNull()),
+        (FIELD_COUNT, p["n_fields"] != RECORD_FIELDS),
+        (BAD_TIMESTAMP, p["ts"].isNull()),
+        (BAD_LOCATION, p["x"].isNull() | p["y"].isNull()),
+        (MISSING_OBSERVATORY, p["observatory"] == ""),
+        (MISSING_TEMPERATURE, p["t_int"].isNull()),
     ]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     rejected = checks[0][1] | checks[1][1] | checks[2][1] | checks[3][1]
-    # The flags come out of a generator: filters on them stay above it, so the
-    # parse runs once per line in one projection (sharing the cleaned record)
-    # instead of being copied into a filter pushed down to the scan.
-    flags = F.struct(F.col("_blank").alias("blank"), reasons.alias("reasons"), (~F.col("_blank") & rejected).alias("rejected"))
-    return staged.select(*staged.columns, F.inline(F.array(flags))).drop("_blank")
+    # The parse runs once per line in the projection above (sharing the
+    # cleaned record).  Its results are passed on through a generator:
+    # filters on generated columns stay above it, so the optimizer cannot copy
+    # the parse into a filter pushed below a repartition or into the scan.
+    out = F.struct(
+        *[col.alias(name) for name, col in p.items()],
+        reasons.alias("reasons"),
+        (~p["blank"] & rejected).alias("rejected"),
+    )
+    return staged.select(*log.columns, F.inline(F.array(out)))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
