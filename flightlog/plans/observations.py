@@ -86,7 +86,7 @@ def flight_statistics(spark: SparkSession, folder: str, stats_wanted=None) -> Da
     """Requested flight statistics (default all) as (statistic, observatory, value)."""
     chosen = stats.requested_statistics(stats_wanted)
     obs = _obs(spark, folder)
-    distance = path.path_distance(obs) if stats.DISTANCE_TRAVELLED in chosen else None
+    distance = path.path_distance(_resolved(spark, folder)) if stats.DISTANCE_TRAVELLED in chosen else None
     return stats.flight_statistics(obs, distance, chosen)
 
 
