@@ -1,10 +1,10 @@
-"""The legacy figures, computed the way the original balloon job computed them.
+"""Legacy-compatible figures, for comparison with legacy output.
 
-The legacy job kept every line (nothing trimmed, dropped or rejected), cut
-decimal fractions off temperatures, treated 0 as missing, repaired only the
-four codes AU, US, FR and OTH, converted with rounded factors and added the
-catch-all mean in Kelvin into its flight mean.  These figures are kept for
-comparison with legacy output; the default pipeline fixes each of these points.
+The legacy rules keep every line (nothing trimmed, dropped or rejected), cut
+decimal fractions off temperatures, treat 0 as missing, repair only the four
+codes AU, US, FR and OTH, convert with rounded factors and add the catch-all
+mean in Kelvin into the flight mean.  The default jobs replace each
+of these rules.
 """
 
 from __future__ import annotations

@@ -191,7 +191,7 @@ def enrich(resolved: DataFrame, means: DataFrame) -> DataFrame:
 def ingest(log: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Kept observations, one per kept input row, with every derived column.
 
-    Contract columns are ``OBSERVATION_COLUMNS``; the frame also carries
+    Output columns are ``OBSERVATION_COLUMNS``; the frame also carries
     location, t_int, units, station, label words, listed, needs_repair and
     mean_native for downstream reports.  The repair means are computed by a
     partial (map-side) aggregation per code, checked for size and broadcast.

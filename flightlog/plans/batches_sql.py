@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for delivery, incremental and streaming jobs."""
+"""SQL (DuckDB dialect) stating what the delivery, incremental and streaming jobs return."""
 
 from flightlog.plans.observations_sql import DAILY_OBSERVATORY_SUMMARY_SQL, OBSERVATION_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the observation jobs.
+"""SQL (DuckDB dialect) stating what each observation job returns.
 
 Each constant states, over the raw tables balloon_log, relay_batches and
 observatories, what the job of the same name returns.  The tests run them in

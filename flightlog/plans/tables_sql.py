@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the key/value table jobs and previews."""
+"""SQL (DuckDB dialect) stating what the key/value table jobs and previews return."""
 
 KV_LOAD_TWICE_SQL = "SELECT key, value FROM kv_pairs UNION ALL SELECT key, value FROM kv_pairs"
 

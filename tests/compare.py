@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with a DuckDB query stating the expected rows."""
 
 from __future__ import annotations
 
@@ -63,10 +63,10 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], rel=1e-9, abs_tol=1e-6) -> str | None:
     """None when the multisets match (floats within tolerance), else a short description."""
     if len(spark_rows) != len(duck_rows):
-        return f"row counts differ: spark {len(spark_rows)} vs reference {len(duck_rows)}"
+        return f"row counts differ: spark {len(spark_rows)} vs expected {len(duck_rows)}"
     a = sorted(spark_rows, key=_key)
     b = sorted(duck_rows, key=_key)
     for i, (x, y) in enumerate(zip(a, b)):
         if len(x) != len(y) or not all(_close(p, q, rel, abs_tol) for p, q in zip(x, y)):
-            return f"first difference at sorted row {i}: spark {x} vs reference {y}"
+            return f"first difference at sorted row {i}: spark {x} vs expected {y}"
     return None
