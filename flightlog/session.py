@@ -19,9 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "flightlog") -> SparkSession:
-    """Create (or reuse) a session with the package's recommended settings."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "flightlog",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package's recommended settings and any extra ``conf``."""
     builder = SparkSession.builder.master(master).appName(app)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.ui.enabled", "false")

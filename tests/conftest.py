@@ -13,7 +13,9 @@ def data(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[4]", shuffle_partitions=8, app="flightlog-tests")
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session("local[4]", shuffle_partitions=8, app="flightlog-tests",
+                            conf={"spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
