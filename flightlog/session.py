@@ -7,15 +7,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job in this package relies on: UTC wall-clock semantics and
+# Settings every job in this package relies on: UTC wall-clock semantics,
 # adaptive execution (runtime join re-planning, partition coalescing, skew
-# splitting of oversized shuffle partitions).
+# splitting of oversized shuffle partitions) and a disk-backed state store.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming deduplication keeps every line key it has seen; RocksDB keeps
+    # that state on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
