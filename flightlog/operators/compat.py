@@ -38,9 +38,12 @@ def legacy_rows(log: DataFrame) -> DataFrame:
 
 
 def legacy_means(rows: DataFrame) -> dict[str, F.Column]:
-    """Scalar sub-queries: mean of non-NULL temperatures (zeros included) per legacy code."""
-    agg = rows.agg(*[F.avg(F.when(F.col("f4") == c, F.col("t"))).alias(c) for c in LEGACY_CODES])
-    return {c: agg.select(c).scalar() for c in LEGACY_CODES}
+    """Mean of non-NULL temperatures (zeros included) per legacy code, as literals.
+
+    One aggregation over the log yields a single row of four numbers.
+    """
+    row = rows.agg(*[F.avg(F.when(F.col("f4") == c, F.col("t"))).alias(c) for c in LEGACY_CODES]).first()
+    return {c: F.lit(row[c]).cast("double") for c in LEGACY_CODES}
 
 
 def legacy_repaired(rows: DataFrame, means: dict[str, F.Column]) -> DataFrame:
