@@ -10,6 +10,8 @@ source whose target exceeds its size starts over.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from flightlog.session import checkpoint_root
 WEIGHTS = (3, 1, 2)  # by source in code point order, repeating
 SHARE = 1.5  # total budget as a share of all words
 REPEATS = 2  # most times that a document is taken
-RUN_ROWS = 20_000  # expected rows of a piece of a source's queue that one task adds up
 
 
 def word_count(text: Column) -> Column:
@@ -52,7 +53,7 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def queue(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 29,
-          run_rows: int = RUN_ROWS, **budget) -> DataFrame:
+          **budget) -> DataFrame:
     """Every row's place in its source's queue: ``key``, source, size, source_size, target, before, finish.
 
     ``before`` counts the source's words ahead of the row; ``finish`` is the
@@ -64,9 +65,10 @@ def queue(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     checkpoint_root(docs.sparkSession)
     sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     sized = sized.checkpoint(eager=True)  # narrow rows; the texts are read once
-    runs = max(1, -(-sized.count() // run_rows))
+    runs = max(1, math.isqrt(sized.count()))
     place = F.xxhash64(F.lit(seed), "key")
-    # A long queue is cut into runs by ranges of the hash, so that no task holds a whole source.
+    # A long queue is cut into runs by ranges of the hash, so that no task holds a
+    # whole source.  With n rows, there are about as many runs as rows in a run.
     cut = sized.select("*", place.alias("place"), F.floor((place / F.lit(2.0**64) + 0.5) * runs).alias("run"))
     starts = cut.groupBy("source", "run").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)

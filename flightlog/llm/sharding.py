@@ -1,7 +1,7 @@
 """Random shards of near equal row counts, by a two-pass external shuffle.
 
-The first pass scatters rows over buckets by a seeded hash; a bucket holds few
-enough rows for one task's memory.  The second pass shuffles each bucket
+The first pass scatters n rows over about √n buckets by a seeded hash, so that a
+bucket fits one task's memory: 250,000 narrow rows for 60 billion documents.  The second pass shuffles each bucket
 (Fisher-Yates) and numbers its rows behind those of the buckets before it.
 Rows then go to the shards in turn, so shard sizes differ by one row at most.
 Only keys and sizes are shuffled; texts move once, when shards are written.
@@ -9,13 +9,13 @@ Only keys and sizes are shuffled; texts move once, when shards are written.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_ROWS = 20_000  # expected rows of a bucket; buckets grow in number, not in size
-
 
-def assign_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     """Every column of ``rows`` with shard (from 0) and slot (gapless from 0 within a shard).
 
     ``rows`` should be narrow.  The result depends on the rows and the seed
@@ -25,7 +25,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 17, bucket_rows: int
     """
     columns = [c for c in rows.columns if c not in ("shard", "slot")]
     rows = rows.select(*[F.col(f"`{c}`") for c in columns])
-    buckets = max(1, -(-rows.count() // bucket_rows))
+    buckets = max(1, math.isqrt(rows.count()))
     # Equal rows would share a bucket; numbering the copies tells them apart.
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     copies = rows.groupBy(row.alias("row")).agg(F.count("*").alias("n"))
