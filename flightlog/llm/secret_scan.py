@@ -129,12 +129,10 @@ def redact(docs: DataFrame, found: Column, text: str = "text", rules: list[Secre
     for r in rules:
         whole = F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0))
         value = F.regexp_extract_all(text, F.lit(r.pattern), F.lit(r.value))
-        pieces = F.arrays_zip(F.split(text, r.pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-
-        def rewrite(p: Column, least: int = r.least) -> Column:
-            name = F.substring(p["whole"], F.lit(1), F.length(p["whole"]) - F.length(p["value"]))
-            kept = F.coalesce(p["whole"], F.lit(""))  # behind the last match there is only a gap
-            return F.concat(p["gap"], F.when(F.length(p["value"]) >= least, F.concat(name, F.lit(mark))).otherwise(kept))
-
-        docs = docs.withColumn(text, F.when(F.col("_found"), F.array_join(F.transform(pieces, rewrite), "")).otherwise(F.col(text)))
-    return docs.drop("_found")
+        pieces = F.when(F.col("_found"), F.arrays_zip(F.split(text, r.pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value")))
+        docs = docs.withColumn("_pieces", pieces)
+        name = "substring(p.whole, 1, length(p.whole) - length(p.value))"
+        rebuilt = F.expr(  # behind the last match there is only a gap
+            f"transform(_pieces, p -> concat(p.gap, if(length(p.value) >= {r.least}, concat({name}, '{mark}'), coalesce(p.whole, ''))))")
+        docs = docs.withColumn(text, F.when(F.col("_found"), F.array_join(rebuilt, "")).otherwise(F.col(text)))
+    return docs.drop("_found", "_pieces")

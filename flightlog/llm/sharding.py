@@ -31,12 +31,11 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     copies = rows.groupBy(row.alias("row")).agg(F.count("*").alias("n"))
     single = copies.select("row", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"))).alias("copy"))
     scattered = single.withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "row", "copy"), F.lit(buckets)))
-    gathered = (
-        scattered.groupBy("bucket").agg(F.collect_list(F.struct("row", "copy")).alias("held"))
-        .select("bucket", F.size("held").cast("bigint").alias("n"),
-                # sorted first, so that the seeded shuffle starts from the same order on every run
-                F.shuffle(F.array_sort("held"), F.lit(seed)).alias("held"))
-    )
+    # The random numbers of a shuffle follow from the seed, the partition and the
+    # rows before it there.  Fixing all three makes reruns and retries agree.
+    scattered = scattered.repartition(math.isqrt(buckets) + 1, "bucket")
+    gathered = scattered.groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("row", "copy"))).alias("held"))
+    gathered = gathered.sortWithinPartitions("bucket").select("bucket", F.shuffle("held", F.lit(seed)).alias("held"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = scattered.groupBy("bucket").agg(F.count("*").alias("n")).select("bucket", before.alias("start"))
     placed = gathered.join(starts, "bucket").select("start", F.posexplode("held").alias("at", "item"))
