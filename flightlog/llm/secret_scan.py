@@ -58,17 +58,20 @@ def find_spans(blobs: DataFrame, rules: list[SecretRule]) -> DataFrame:
     Offsets count characters from 0, the end excluded.  Only the lengths of
     matches and of the gaps between them leave the text.
     """
-    found = None
+    cuts = []
     for rule in rules:
         pattern = F.lit(rule.pattern)
-        hit = blobs.where(F.array_contains("kinds", rule.kind) & F.regexp_like("text", pattern))
-        matches = hit.select(
-            "blob", F.lit(rule.kind).alias("kind"), F.posexplode(F.arrays_zip(
-                F.transform(F.split("text", rule.pattern, -1), F.length).alias("gap"),
-                F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), F.length).alias("size"),
-                F.transform(F.regexp_extract_all("text", pattern, F.lit(rule.value)), F.length).alias("value"),
-            )).alias("at", "m"), F.lit(rule.least).alias("least"))
-        found = matches if found is None else found.unionAll(matches)
+        lengths = F.arrays_zip(
+            F.transform(F.split("text", rule.pattern, -1), F.length).alias("gap"),
+            F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), F.length).alias("size"),
+            F.transform(F.regexp_extract_all("text", pattern, F.lit(rule.value)), F.length).alias("value"),
+        )
+        wanted = F.array_contains("kinds", rule.kind) & F.regexp_like("text", pattern)
+        cuts.append(F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.least).alias("least"), F.when(wanted, lengths).alias("parts")))
+    # The outer forms keep the patterns from being tried on texts before the
+    # join that leaves only unseen contents.
+    by_kind = blobs.select("blob", F.explode_outer(F.array(*cuts)).alias("cut"))
+    found = by_kind.select("blob", "cut.kind", "cut.least", F.posexplode_outer("cut.parts").alias("at", "m")).where("at is not null")
     upto = Window.partitionBy("blob", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     size = F.coalesce("m.size", F.lit(0))  # behind the last match there is only a gap
     spans = found.select("blob", "kind", F.sum(F.col("m.gap") + size).over(upto).cast("int").alias("end"),
