@@ -56,16 +56,16 @@ def canonical_dist_unit(word: Column) -> Column:
 
 def parse_temp_unit(name: str) -> str:
     """Validate a caller's temperature unit (case-insensitive)."""
-    unit = TEMPERATURE_WORDS.get(str(name).strip().upper())
-    if unit is None:
+    unit = str(name).upper()
+    if unit not in (CELSIUS, FAHRENHEIT, KELVIN):
         raise ValueError(f"unknown temperature unit {name!r}; use CELSIUS, FAHRENHEIT or KELVIN")
     return unit
 
 
 def parse_dist_unit(name: str) -> str:
     """Validate a caller's distance unit (case-insensitive)."""
-    unit = DISTANCE_WORDS.get(str(name).strip().upper())
-    if unit is None:
+    unit = str(name).upper()
+    if unit not in (KM, MILES, METER):
         raise ValueError(f"unknown distance unit {name!r}; use KM, MILES or METER")
     return unit
 

@@ -8,8 +8,9 @@ tables, so the log itself is never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from flightlog.functions import parse, units
 from flightlog.functions.text import RECORD_FIELDS, blank_record, clean_record, field_count, record_field
@@ -88,27 +89,32 @@ LOOKUP_FIELDS = ("temp_unit", "dist_unit", "station_x", "station_y", "temp_word"
 
 
 class PreparedLookup:
-    """The observatory lookup canonicalised once and held as a small broadcast table.
+    """The observatory lookup canonicalised once, broadcast if it is small.
 
     ``table`` has one row per code (codes that collide after trimming and
     upper-casing keep the row whose stored code sorts first); ``catch_all``
     holds the station and label words of the OTH row for unlisted codes.
-    The lookup is a dimension table: its size is checked when it is fetched,
-    and one that is too large is refused rather than broadcast.
+    A lookup of more than ``max_rows`` rows stays a distributed table and is
+    joined as such.
     """
 
     def __init__(self, lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
         canonical = read_stations(lookup, keep=["temp_word", "dist_word", "_raw"])
         rows = canonical.limit(max_rows + 1).collect()
         if len(rows) > max_rows:
-            raise ValueError(f"the observatory lookup has more than {max_rows} rows")
+            place = F.row_number().over(Window.partitionBy("observatory").orderBy(F.coalesce("_raw", F.lit(""))))
+            self.table = canonical.withColumn("_n", place).where("_n = 1").drop("_n", "_raw")
+            self._keep_catch_all(self.table.where(F.col("observatory") == CATCH_ALL).first())
+            return
         first: dict = {}
         for r in sorted(rows, key=lambda r: (r["observatory"] is None, r["observatory"] or "", r["_raw"] or "")):
             first.setdefault(r["observatory"], r)
         schema = canonical.drop("_raw").schema
         kept = [tuple(r[f.name] for f in schema.fields) for r in first.values()]
         self.table = F.broadcast(lookup.sparkSession.createDataFrame(kept, schema))
-        oth = first.get(CATCH_ALL)
+        self._keep_catch_all(first.get(CATCH_ALL))
+
+    def _keep_catch_all(self, oth) -> None:
         self.catch_all = {c: (oth[c] if oth is not None else None) for c in LOOKUP_FIELDS[2:]}
 
 
@@ -132,7 +138,7 @@ def attach_units(rows: DataFrame, lookup) -> DataFrame:
     prepared = prepare_lookup(lookup)
     listed = prepared.table.select(F.col("observatory").alias("_code"), *[F.col(c).alias(f"_l_{c}") for c in LOOKUP_FIELDS])
     catch_all = prepared.catch_all
-    joined = rows.join(F.broadcast(listed), rows["observatory"] == listed["_code"], "left")
+    joined = rows.join(listed, rows["observatory"] == listed["_code"], "left")
     is_listed = F.col("_code").isNotNull()
     fallback = {
         "temp_unit": F.lit(units.DEFAULT_TEMP_UNIT),
@@ -160,15 +166,16 @@ def with_repair_flag(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("needs_repair", needs)
 
 
-def resolve_observations(log: DataFrame, lookup) -> DataFrame:
+def resolve_observations(log: DataFrame, lookup, parsed: DataFrame | None = None) -> DataFrame:
     """Kept rows with units, station, km positions and the repair flag, without the repair.
 
     ``repaired`` marks rows whose temperature needs repair; ``temperature_c``
     is the Celsius value of readings that need none and NULL otherwise.  Jobs
     that never use a repaired temperature read this frame and skip the repair
-    pass over the log.
+    pass over the log.  ``parsed`` is the result of ``parse_log`` if there is one.
     """
-    resolved = with_repair_flag(attach_units(kept_lines(parse_log(log)), prepare_lookup(lookup)))
+    kept = kept_lines(parse_log(log) if parsed is None else parsed)
+    resolved = with_repair_flag(attach_units(kept, prepare_lookup(lookup)))
     return (
         resolved.withColumn("repaired", F.col("needs_repair"))
         .withColumn("temperature_c", F.when(~F.col("needs_repair"), units.to_celsius(F.col("t_int"), F.col("temp_unit"))))
@@ -188,7 +195,8 @@ def enrich(resolved: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def ingest(log: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def ingest(log: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+           parsed: DataFrame | None = None) -> DataFrame:
     """Kept observations, one per kept input row, with every derived column.
 
     Output columns are ``OBSERVATION_COLUMNS``; the frame also carries
@@ -196,11 +204,23 @@ def ingest(log: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAS
     mean_native for downstream reports.  The repair means are computed by a
     partial (map-side) aggregation per code, checked for size and broadcast.
     """
-    resolved = resolve_observations(log, lookup)
+    resolved = resolve_observations(log, lookup, parsed)
     means = bounded_broadcast(repair_means(resolved), max_broadcast_rows)
     return enrich(resolved, means)
 
 
+def write_tables(log: DataFrame, lookup: DataFrame, folder: str) -> None:
+    """Write the kept observations to ``<folder>/observations`` and the rejected lines to ``<folder>/quarantine``.
+
+    The log is parsed once; the parsed lines wait on the executors' disks and
+    are parsed again only where an executor is lost.
+    """
+    parsed = parse_log(log).persist(StorageLevel.DISK_ONLY)
+    observations(ingest(log, lookup, parsed=parsed)).write.parquet(f"{folder}/observations")
+    quarantine(parsed).write.parquet(f"{folder}/quarantine")
+    parsed.unpersist()
+
+
 def observations(enriched: DataFrame) -> DataFrame:
     return enriched.select(*OBSERVATION_COLUMNS)
 

@@ -38,7 +38,7 @@ def _scan_partition(keys: list[str], groups: list[str], carried: list[str], inte
             return pd.Series(True, index=a.index)
         eq = pd.Series(True, index=a.index)
         for g in groups:
-            eq &= a[g].values == b[g].values
+            eq &= pd.Series(a[g].values == b[g].values, index=a.index).fillna(False).astype(bool)
         return eq
 
     def finish(cur: pd.DataFrame, before: pd.DataFrame | None, after: pd.DataFrame | None) -> pd.DataFrame:
@@ -74,7 +74,8 @@ def _scan_partition(keys: list[str], groups: list[str], carried: list[str], inte
         for batch in batches:
             if len(batch) == 0:
                 continue
-            batch = batch.reset_index(drop=True)
+            # nullable integers: a shift would turn plain ones into floats and lose digits
+            batch = batch.reset_index(drop=True).astype({c: "Int64" for c in integral})
             if pending is not None:
                 yield finish(pending, before, batch)
                 before = pending
@@ -99,6 +100,11 @@ def with_neighbours(df: DataFrame, order: list[str], carried: list[str], groups:
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = list(dict.fromkeys(keys + carried + [c for c in df.columns]))
+    # Times cross the vectorised scan as whole microseconds: its own time type
+    # covers only the years 1677 to 2262.
+    times = {f.name for f in df.schema if isinstance(f.dataType, T.TimestampNTZType)}
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    df = df.select(*[F.timestamp_diff("MICROSECOND", epoch, F.col(c)).alias(c) if c in times else F.col(c) for c in df.columns])
     # Materialise the range-partitioned, sorted rows once in the shared
     # checkpoint folder: the row scan and the edge summary must see the same
     # partitions, and the checkpoint also cuts the lineage for retries.
@@ -146,8 +152,9 @@ def with_neighbours(df: DataFrame, order: list[str], carried: list[str], groups:
         fixed.append(
             F.when(F.col("_edge_next") & same("_after"), F.col(f"_after.{c}")).otherwise(F.col("next_" + c)).alias("next_" + c)
         )
-    base = [c for c in cols]
-    return joined.select(*base, *fixed)
+    found = joined.select(*cols, *fixed)
+    timed = times | {side + c for side in ("prev_", "next_") for c in times}
+    return found.select(*[F.timestamp_add("MICROSECOND", F.col(c), epoch).alias(c) if c in timed else F.col(c) for c in found.columns])
 
 
 def global_position(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:
@@ -163,8 +170,9 @@ def global_position(df: DataFrame, order: list, name: str = "position", partitio
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn("_tie", F.monotonically_increasing_id())  # lets a range boundary split masses of equal rows
+        .repartitionByRange(parts, *order, "_tie")
+        .sortWithinPartitions(*order, "_tie").drop("_tie")
         .checkpoint(eager=True)
         .withColumn(PID, F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

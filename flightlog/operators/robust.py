@@ -7,6 +7,8 @@ lost executor be replaced without replaying earlier rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,8 @@ from flightlog.operators import path as paths
 from flightlog.operators.ordered import with_neighbours
 from flightlog.session import checkpoint_root
 
-MAX_ROUNDS = 1000
-
 
-def sigma_clip(values: DataFrame, key: str = "observatory", value: str = "v", sigmas: float = 3.0,
-               max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def sigma_clip(values: DataFrame, key: str = "observatory", value: str = "v", sigmas: float = 3.0) -> DataFrame:
     """Per ``key``: drop values beyond ``sigmas`` population standard deviations, repeatedly.
 
     The values are first collapsed to (key, value, count); every round works
@@ -33,14 +32,14 @@ def sigma_clip(values: DataFrame, key: str = "observatory", value: str = "v", si
         .withColumn("dropped_in", F.lit(None).cast("int"))
         .checkpoint(eager=True)
     )
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):  # ends: every round but the last removes something
         alive = hist.where(F.col("dropped_in").isNull())
         centre = alive.groupBy(key).agg((F.sum(F.col("w") * F.col(value)) / F.sum("w")).alias("m"))
         spread = alive.join(centre, key).groupBy(key).agg(
             F.first("m").alias("m"),
             F.sqrt(F.sum(F.col("w") * (F.col(value) - F.col("m")) ** 2) / F.sum("w")).alias("s"),
         )
-        marked = hist.join(F.broadcast(spread), key, "left").withColumn(
+        marked = hist.join(spread, key, "left").withColumn(
             "dropped_in",
             F.when(F.col("dropped_in").isNull() & (F.abs(F.col(value) - F.col("m")) > sigmas * F.col("s")), F.lit(r))
             .otherwise(F.col("dropped_in")),
@@ -65,7 +64,7 @@ def sigma_clipped_temperature(obs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return sigma_clip(vals, "observatory", "v", sigmas)
 
 
-def despiked_path_distance(obs: DataFrame, limit: float = paths.SPEED_LIMIT_KMH, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def despiked_path_distance(obs: DataFrame, limit: float = paths.SPEED_LIMIT_KMH) -> DataFrame:
     """Path length after repeatedly removing isolated spikes.
 
     A spike is a point, neither first nor last, reached and left at more than
@@ -78,7 +77,7 @@ def despiked_path_distance(obs: DataFrame, limit: float = paths.SPEED_LIMIT_KMH,
     points = paths.distinct_points(obs).select(*paths.ORDER, "copies").checkpoint(eager=True)
     removed_total = 0
     rounds = 0
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):  # ends: every round but the last removes something
         nb = with_neighbours(points, paths.ORDER, paths.ORDER)
         leg_in = euclid(F.col("x_km") - F.col("prev_x_km"), F.col("y_km") - F.col("prev_y_km"))
         leg_out = euclid(F.col("next_x_km") - F.col("x_km"), F.col("next_y_km") - F.col("y_km"))
@@ -93,8 +92,6 @@ def despiked_path_distance(obs: DataFrame, limit: float = paths.SPEED_LIMIT_KMH,
         removed_total += n
         rounds = r
         points = flagged.where(~F.col("spike")).select(*paths.ORDER, "copies").checkpoint(eager=True)
-    else:
-        final = with_neighbours(points, paths.ORDER, paths.ORDER)
     leg = euclid(F.col("x_km") - F.col("prev_x_km"), F.col("y_km") - F.col("prev_y_km"))
     return final.agg(F.coalesce(F.sum(leg), F.lit(0.0)).alias("distance_km")).select(
         "distance_km", F.lit(removed_total).cast("bigint").alias("removed"), F.lit(rounds).cast("int").alias("rounds"))

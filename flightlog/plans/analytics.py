@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightlog.operators import approx, models, robust
 from flightlog.plans.observations import _obs, _resolved
@@ -37,12 +38,12 @@ def learned_temperature_imputation(spark: SparkSession, folder: str) -> DataFram
     return models.learned_temperature_imputation(_resolved(spark, folder))
 
 
-def imputation_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out RMSE of the learned time profile against per-code means, on plausible readings."""
-    from pyspark.sql import functions as F
-
-    return models.imputation_holdout_rmse(_resolved(spark, folder),
-                                          evaluate_where=F.col("temperature_c").between(-150.0, 100.0))
+def imputation_holdout_rmse(spark: SparkSession, folder: str, lowest: float = -150.0, highest: float = 100.0) -> DataFrame:
+    """Hold-out RMSE of the learned time profile against per-code means: over all readings, and over plausible ones."""
+    obs = _resolved(spark, folder)
+    plausible = F.col("temperature_c").between(lowest, highest)
+    every = models.imputation_holdout_rmse(obs).withColumn("readings", F.lit("all"))
+    return every.unionByName(models.imputation_holdout_rmse(obs, evaluate_where=plausible).withColumn("readings", F.lit("plausible")))
 
 
 def temperature_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlog.operators import compat, ingest, path, quality, report, sessions, stats, summaries
-from flightlog.session import use_utc
+from flightlog.operators import compat, ingest, path, quality, report, sessions, summaries
+from flightlog.operators import stats as figures
+from flightlog.session import scratch_path, use_utc
 from flightlog.sources import tables
 from flightlog.sources.stations import read_stations as _read_stations
 
@@ -25,15 +26,23 @@ def _resolved(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.resolve_observations(tables.balloon_log(spark, folder), tables.observatories(spark, folder))
 
 
-def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed, validated, unit-resolved observations with repaired temperatures."""
-    return _obs(spark, folder)
+def ingest_observations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the observation and quarantine tables under ``output`` and return the observations.
+
+    Observations are typed, validated and unit-resolved, with repaired temperatures.
+    """
+    use_utc(spark)
+    output = output or scratch_path(spark, "ingest")
+    ingest.write_tables(tables.balloon_log(spark, folder), tables.observatories(spark, folder), output)
+    return spark.read.parquet(f"{output}/observations")
 
 
-def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that cannot be repaired, with every reason that applies."""
+def quarantine_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the quarantine table to ``output`` and return it: lines that cannot be repaired, with every reason."""
     use_utc(spark)
-    return ingest.quarantine(ingest.parse_log(tables.balloon_log(spark, folder)))
+    output = output or scratch_path(spark, "quarantine")
+    ingest.quarantine(ingest.parse_log(tables.balloon_log(spark, folder))).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def read_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,27 +56,27 @@ def resolve_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.count_by_observatory(_resolved(spark, folder))
+    return figures.count_by_observatory(_resolved(spark, folder))
 
 
 def mean_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.mean_by_observatory(_resolved(spark, folder))
+    return figures.mean_by_observatory(_resolved(spark, folder))
 
 
 def mean_celsius_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.mean_celsius_by_observatory(_resolved(spark, folder))
+    return figures.mean_celsius_by_observatory(_resolved(spark, folder))
 
 
 def mean_of_observatory_means(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.mean_of_observatory_means(_obs(spark, folder))
+    return figures.mean_of_observatory_means(_obs(spark, folder))
 
 
 def total_station_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.total_station_distance(_resolved(spark, folder))
+    return figures.total_station_distance(_resolved(spark, folder))
 
 
 def station_distance_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.station_distance_by_observatory(_resolved(spark, folder))
+    return figures.station_distance_by_observatory(_resolved(spark, folder))
 
 
 def path_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,12 +91,12 @@ def speed_outliers(spark: SparkSession, folder: str, limit: float = path.SPEED_L
     return path.speed_outliers(_resolved(spark, folder), limit)
 
 
-def flight_statistics(spark: SparkSession, folder: str, stats_wanted=None) -> DataFrame:
+def flight_statistics(spark: SparkSession, folder: str, stats=None) -> DataFrame:
     """Requested flight statistics (default all) as (statistic, observatory, value)."""
-    chosen = stats.requested_statistics(stats_wanted)
+    chosen = figures.requested_statistics(stats)
     obs = _obs(spark, folder)
-    distance = path.path_distance(_resolved(spark, folder)) if stats.DISTANCE_TRAVELLED in chosen else None
-    return stats.flight_statistics(obs, distance, chosen)
+    distance = path.path_distance(_resolved(spark, folder)) if figures.DISTANCE_TRAVELLED in chosen else None
+    return figures.flight_statistics(obs, distance, chosen)
 
 
 def filter_observatory(spark: SparkSession, folder: str, code: str = "AU") -> DataFrame:
@@ -120,8 +129,6 @@ def normalized_rows(spark: SparkSession, folder: str, temp_unit: str = "CELSIUS"
 def normalized_export(spark: SparkSession, folder: str, temp_unit: str = "FAHRENHEIT", dist_unit: str = "MILES",
                       output: str | None = None, fmt: str = "parquet", overwrite: bool = False) -> DataFrame:
     """Export observations in the requested units to ``output`` and return what was written."""
-    from flightlog.session import scratch_path
-
     rows = normalized_rows(spark, folder, temp_unit, dist_unit)
     target = output or scratch_path(spark, "normalized")
     report.write_normalized(rows, target, fmt, overwrite)
@@ -174,12 +181,12 @@ def unit_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.unit_consistency_check(_resolved(spark, folder))
 
 
-def silence_gaps(spark: SparkSession, folder: str, threshold_minutes: int = 60) -> DataFrame:
-    return sessions.silence_gaps(_resolved(spark, folder), threshold_minutes)
+def silence_gaps(spark: SparkSession, folder: str, threshold: int = 60) -> DataFrame:
+    return sessions.silence_gaps(_resolved(spark, folder), threshold)
 
 
-def relay_contact_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
-    return sessions.relay_contact_sessions(_resolved(spark, folder), gap_minutes)
+def relay_contact_sessions(spark: SparkSession, folder: str, gap: int = 30) -> DataFrame:
+    return sessions.relay_contact_sessions(_resolved(spark, folder), gap)
 
 
 def batch_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,8 +234,6 @@ def observatory_report_compat(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_observations_by_day(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Publish observations partitioned by UTC date; returns rows written per day."""
-    from flightlog.session import scratch_path
-
     target = path or scratch_path(spark, "observations-by-day")
     report.write_by_day(_obs(spark, folder), target)
     return report.rows_per_day(spark, target)

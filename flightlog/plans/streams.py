@@ -9,18 +9,25 @@ from flightlog.session import scratch_path, use_utc
 from flightlog.sources import tables
 from flightlog.streaming import relay
 
-LOG_FILE = "balloon_log.parquet"
+FILES_PER_TRIGGER = 200  # log files in a micro-batch of jobs that do not depend on arrival order
 
 
-def _stream(spark: SparkSession, folder: str) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log table as a stream, whether it is stored as one file or as a folder of many.
+
+    Jobs that follow the relay's arrival order take all files present in one
+    micro-batch, as file names say nothing about that order.
+    """
     use_utc(spark)
-    return relay.read_log_stream(spark, folder, LOG_FILE)
+    # The brackets make the path a pattern, which a stream accepts for a single file too.
+    path = tables.table_path(folder, tables.BALLOON_LOG)
+    return relay.read_log_stream(spark, f"{path[:-1]}[{path[-1]}]", None, max_files_per_trigger)
 
 
 def stream_validate_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Valid rows written by the validation stream (rejects go to the quarantine sink)."""
     root = root or scratch_path(spark, "stream-validate")
-    relay.validate_lines(_stream(spark, folder), tables.observatories(spark, folder),
+    relay.validate_lines(_stream(spark, folder, FILES_PER_TRIGGER), tables.observatories(spark, folder),
                          f"{root}/valid", f"{root}/quarantine", f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/valid").select(*relay.VALID_COLUMNS)
 
@@ -54,10 +61,11 @@ def stream_dedup_deliveries(spark: SparkSession, folder: str, root: str | None =
 
 
 def stream_contact_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Contact sessions of each observatory, those still open included."""
     root = root or scratch_path(spark, "stream-sessions")
     relay.contact_sessions(_stream(spark, folder), tables.observatories(spark, folder), f"{root}/sessions",
                            f"{root}/_checkpoint")
     if not relay._exists(spark, f"{root}/sessions"):
-        return spark.createDataFrame([], "observatory string, session_start timestamp_ntz, session_end timestamp_ntz, observations bigint")
+        return spark.createDataFrame([], "observatory string, session_start timestamp_ntz, session_end timestamp_ntz, observations bigint, closed boolean")
     return spark.read.parquet(f"{root}/sessions").select(
-        "observatory", F.col("session_start").cast("timestamp_ntz").alias("session_start"), "session_end", "observations")
+        "observatory", F.col("session_start").cast("timestamp_ntz").alias("session_start"), "session_end", "observations", "closed")

@@ -11,8 +11,8 @@ batch_id); rows of batches without a manifest row arrive first, as one
 batch.  Jobs whose result depends on arrival order (the hourly watermark and
 first-arrival deduplication) apply that order inside each micro-batch and
 carry their state from one micro-batch to the next in versioned state
-folders, so any split of the stream into micro-batches gives the same
-result as relay-batch-at-a-time processing.
+folders, so the result equals relay-batch-at-a-time processing as long as
+every relay batch arrives whole and micro-batches follow the arrival order.
 """
 
 from __future__ import annotations
@@ -32,10 +32,12 @@ VALID_COLUMNS = ["batch_id", "line_no", "ts", "observatory", "x", "y", "temperat
 WATERMARK_DELAY_HOURS = 24
 
 
-def read_log_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def read_log_stream(spark: SparkSession, folder: str, pattern: str | None = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """The log as a stream of (batch_id, line_no, line) from Parquet files in ``folder``."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+    """The log as a stream of (batch_id, line_no, line) from the Parquet files in ``folder`` that match ``pattern``."""
+    reader = spark.readStream.schema(LOG_SCHEMA)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -228,7 +230,12 @@ def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_sessions(stream: DataFrame, lookup: DataFrame, path: str, checkpoint: str, gap_minutes: int = 30,
                      delay_hours: int = WATERMARK_DELAY_HOURS) -> None:
-    """Session windows of each code's valid observations, appended when the watermark closes them."""
+    """Session windows of each code's valid observations, kept as a table that every micro-batch replaces.
+
+    Sessions still open are in it too; ``closed`` says whether the largest
+    time seen so far, less the delay, is past the session's end and gap.  The
+    state holds one row per session, not per line.
+    """
     from flightlog.operators.ingest import kept_lines, parse_log
 
     # Event-time watermarks need instants: log times are UTC wall-clock
@@ -241,4 +248,11 @@ def contact_sessions(stream: DataFrame, lookup: DataFrame, path: str, checkpoint
         .select("observatory", F.col("session_window.start").cast("timestamp_ntz").alias("session_start"),
                 "session_end", "observations")
     )
-    _run(sessions.writeStream.outputMode("append").format("parquet").option("path", path), checkpoint)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        newest = batch.agg(F.max("session_end").alias("newest"))
+        until = F.col("session_end") + F.make_interval(hours=F.lit(delay_hours), mins=F.lit(gap_minutes))
+        table = batch.join(F.broadcast(newest)).withColumn("closed", until <= F.col("newest")).drop("newest")  # one row
+        table.write.mode("overwrite").parquet(path)
+
+    _run(sessions.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)

@@ -190,6 +190,25 @@ def test_incremental_summary_matches_full_recompute(spark, small, tmp_path):
     assert same(got, want)
 
 
+@pytest.fixture(scope="module")
+def arrivals(spark, small):
+    """The log and manifest as they stood before some batches arrived, and in full."""
+    log, batches = tables.balloon_log(spark, small), tables.relay_batches(spark, small)
+    early = F.pmod(F.xxhash64("batch_id"), F.lit(3)) > 0  # the rest belong between and before these
+    return (log.where(early), batches.where(early)), (log, batches)
+
+
+@pytest.mark.parametrize("size", [7, 1000])
+def test_batches_that_arrive_after_a_finished_run_are_taken(spark, small, tmp_path, arrivals, size):
+    lookup = tables.observatories(spark, small)
+    for log, batches in arrivals:
+        rows = incremental.incremental_ingest(spark, log, batches, lookup, str(tmp_path / "rows"), size)
+        days = incremental.incremental_daily_summary(spark, log, batches, lookup, str(tmp_path / "days"), size)
+    single = incremental.incremental_ingest(spark, log, batches, lookup, str(tmp_path / "single"))
+    assert same(rows, single)
+    assert same(days, obs_jobs.daily_observatory_summary(spark, small))
+
+
 def test_imputation_beats_code_means_on_plausible_readings(spark, observations):
     plausible = F.col("temperature_c").between(-150.0, 100.0)
     r = models.imputation_holdout_rmse(observations, evaluate_where=plausible).first()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlog.operators.delivery import batch_arrival_order
-from flightlog.plans import batches_sql
+from flightlog.plans import batches_sql, observations, streams
 from flightlog.sources import tables
 from flightlog.streaming import relay
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
@@ -63,3 +63,20 @@ def test_validation_stream_restart_does_not_repeat_rows(spark, small, landing, t
                              f"{root}/valid", f"{root}/quarantine", f"{root}/ckpt")
     got = spark.read.parquet(f"{root}/valid").select(*relay.VALID_COLUMNS)
     assert diff(rows_of_spark(got), rows_of_duck(duck(small), batches_sql.STREAM_VALIDATE_LINES_SQL)) is None
+
+
+def test_streams_read_a_log_of_one_or_many_files(spark, small, tmp_path):
+    for name in ("balloon_log", "relay_batches", "observatories"):
+        df = spark.read.parquet(os.path.join(small, f"{name}.parquet"))
+        (df.repartition(6) if name == "balloon_log" else df).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.stream_validate_lines, streams.stream_hourly_temperature, streams.stream_late_rows,
+                streams.stream_observatory_counts, streams.stream_dedup_deliveries, streams.stream_contact_sessions):
+        one, many = rows_of_spark(job(spark, small)), rows_of_spark(job(spark, str(tmp_path)))
+        assert one and diff(one, many) is None, job.__name__
+
+
+def test_streamed_sessions_equal_the_batch_sessions(spark, small):
+    got = streams.stream_contact_sessions(spark, small)
+    want = observations.relay_contact_sessions(spark, small)
+    assert got.where("not closed").count() > 0
+    assert got.agg(F.sum("observations")).first() == want.agg(F.sum("observations")).first()
