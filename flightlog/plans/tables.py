@@ -54,9 +54,7 @@ def kv_partitioned_read(spark: SparkSession, folder: str, bound: int = 10, datab
     """Write the table partitioned by key, then read only the partitions below ``bound``."""
     db = _database(spark, database)
     kv = sources.kv_pairs(spark, folder).select("value", "key")
-    path = _location(spark, db) + "/src_part"
-    T.write_partitioned(kv, path, ["key"])
-    return T.read_partitioned(spark, path).where(F.col("key") < bound)
+    return T.write_partitioned(kv, f"{db}.src_part", ["key"]).where(F.col("key") < bound)
 
 
 def kv_sorted(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,9 +83,7 @@ def kv_table_workflow(spark: SparkSession, folder: str, database: str | None = N
     T.write_range_files(spark, range_path, 10)
     T.create_external_table(spark, f"{db}.range_ext", range_path, "id BIGINT")
     spark.table(f"{db}.range_ext").count()
-    path = _location(spark, db) + "/src_part"
-    T.write_partitioned(spark.table(f"{db}.src_parquet").select("value", "key"), path, ["key"])
-    return T.read_partitioned(spark, path)
+    return T.write_partitioned(spark.table(f"{db}.src_parquet").select("value", "key"), f"{db}.src_part", ["key"])
 
 
 def parquet_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

@@ -164,7 +164,7 @@ def test_partitioned_read_prunes_partitions(spark, small):
 
 def test_merge_is_idempotent(spark, small, tmp_path):
     rows = delivery.deliveries(tables.balloon_log(spark, small), tables.relay_batches(spark, small))
-    table = delivery.LineTable(spark, str(tmp_path / "lines"), buckets=4)
+    table = delivery.LineTable(spark, str(tmp_path / "lines"), span=3)
     table.merge(rows)
     once = rows_of_spark(table.read())
     table.merge(rows)
