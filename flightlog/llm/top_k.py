@@ -9,8 +9,6 @@ query's k-th best score.  The blocks' results merge into the overall top k.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
