@@ -103,7 +103,8 @@ def km_factor(unit: Column) -> Column:
 
 
 def to_km(v: Column, unit: Column) -> Column:
-    return v.cast("double") * km_factor(unit)
+    """Kilometres; metres are divided, so that whole kilometres come out exact."""
+    return F.when(unit == METER, v.cast("double") / 1000.0).otherwise(v.cast("double") * km_factor(unit))
 
 
 def from_km(km: Column, unit: str) -> Column:

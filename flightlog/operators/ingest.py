@@ -175,9 +175,13 @@ def resolve_observations(log: DataFrame, lookup, parsed: DataFrame | None = None
     pass over the log.  ``parsed`` is the result of ``parse_log`` if there is one.
     """
     kept = kept_lines(parse_log(log) if parsed is None else parsed)
-    resolved = with_repair_flag(attach_units(kept, prepare_lookup(lookup)))
+    return measure(attach_units(kept, prepare_lookup(lookup)))
+
+
+def measure(rows: DataFrame) -> DataFrame:
+    """Repair flag, Celsius reading and km position of rows with t_int, x, y and their units."""
     return (
-        resolved.withColumn("repaired", F.col("needs_repair"))
+        with_repair_flag(rows).withColumn("repaired", F.col("needs_repair"))
         .withColumn("temperature_c", F.when(~F.col("needs_repair"), units.to_celsius(F.col("t_int"), F.col("temp_unit"))))
         .withColumn("x_km", units.to_km(F.col("x"), F.col("dist_unit")))
         .withColumn("y_km", units.to_km(F.col("y"), F.col("dist_unit")))

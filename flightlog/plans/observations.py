@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flightlog.operators import compat, ingest, path, quality, report, sessions, summaries
+from flightlog.operators import compat, corrections as unit_corrections, delivery, ingest, path, quality, record, report, sessions, summaries
 from flightlog.operators import stats as figures
 from flightlog.session import scratch_path, use_utc
 from flightlog.sources import tables
+from flightlog.operators.tables import use_database
 from flightlog.sources.stations import read_stations as _read_stations
 
 
@@ -101,15 +105,11 @@ def flight_statistics(spark: SparkSession, folder: str, stats=None) -> DataFrame
 
 def filter_observatory(spark: SparkSession, folder: str, code: str = "AU") -> DataFrame:
     """Observations of one observatory code (compared trimmed and upper-cased)."""
-    from pyspark.sql import functions as F
-
     return _obs(spark, folder).where(F.col("observatory") == str(code).strip().upper())
 
 
 def join_stations_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Observations inner-joined with the lookup on the exact code; unlisted codes drop out."""
-    from pyspark.sql import functions as F
-
     obs = _obs(spark, folder).select("batch_id", "line_no", "ts", "observatory", "x", "y", "temperature")
     st = ingest.lookup_table(tables.observatories(spark, folder)).select(
         "observatory", "temp_unit", "dist_unit", "station_x", "station_y")
@@ -237,3 +237,48 @@ def partition_observations_by_day(spark: SparkSession, folder: str, path: str |
     target = path or scratch_path(spark, "observations-by-day")
     report.write_by_day(_obs(spark, folder), target)
     return report.rows_per_day(spark, target)
+
+
+def agreed_flight_record(spark: SparkSession, folder: str) -> DataFrame:
+    """One agreed position and temperature per minute; resent and repeated lines count once."""
+    use_utc(spark)
+    rows = delivery.deliveries(tables.balloon_log(spark, folder), tables.relay_batches(spark, folder))
+    lines = delivery.latest_per_line(rows).select("batch_id", "line_no", "line")
+    return record.agreed_flight_record(ingest.resolve_observations(lines, tables.observatories(spark, folder)))
+
+
+def monthly_temperature_map(spark: SparkSession, folder: str, cell_km: float = 1000.0) -> DataFrame:
+    """Typical Celsius temperature per month in each square of the crossed area."""
+    return record.monthly_temperature_map(_resolved(spark, folder), cell_km)
+
+
+def relay_batch_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each relay batch held its newest and its oldest reading back."""
+    use_utc(spark)
+    kept = ingest.kept_lines(ingest.parse_log(tables.balloon_log(spark, folder)))
+    return record.relay_batch_latency(kept, tables.relay_batches(spark, folder))
+
+
+def infer_observatory_units(spark: SparkSession, folder: str) -> DataFrame:
+    """The units that each observatory's readings speak for, beside the assumed ones."""
+    return unit_corrections.infer_observatory_units(_resolved(spark, folder))
+
+
+def restate_corrected_units(spark: SparkSession, folder: str, corrections: dict[str, tuple[str, str]] | None = None,
+                            table: str | None = None) -> DataFrame:
+    """Publish the observations by observatory, then restate the codes whose units ``corrections`` changes.
+
+    ``corrections`` maps a code to its (temperature, distance) units.  By
+    default the unlisted code with most rows turns out to use Fahrenheit and
+    miles.  ``table`` names the published table (default: one in a new database).
+    """
+    if table is None:
+        database = f"flightlog_{uuid.uuid4().hex[:10]}"
+        table = f"{use_database(spark, database, scratch_path(spark, database))}.observations"
+    published = unit_corrections.publish(_enriched(spark, folder), table)
+    if corrections is None:
+        unlisted = published.select("observatory").join(
+            ingest.lookup_table(tables.observatories(spark, folder)).select("observatory"), "observatory", "left_anti")
+        most = figures.count_by_observatory(unlisted).orderBy(F.desc("observations"), "observatory").first()
+        corrections = {} if most is None else {most["observatory"]: ("FAHRENHEIT", "MILES")}
+    return unit_corrections.restate(published, table, corrections).select(*ingest.OBSERVATION_COLUMNS)

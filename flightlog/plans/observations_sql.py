@@ -360,3 +360,64 @@ FROM (SELECT *, CASE WHEN regexp_full_match(f1, '[0-9]{4}(-[0-9]{2}(-[0-9]{2}([T
           '%Y-%m-%d %H:%M:%S') END AS ts FROM d)"""
 
 PARTITION_OBSERVATIONS_BY_DAY_SQL = OBSERVATION_CTES + "SELECT CAST(ts AS DATE) AS day, count(*) AS rows FROM obs GROUP BY 1"
+
+# The log with each original batch line once, as its last delivery left it.
+AGREED_FLIGHT_RECORD_SQL = OBSERVATION_CTES.replace("FROM balloon_log", "FROM delivered").replace("WITH lines AS", """
+WITH delivered AS (
+  SELECT l.batch_id, l.line_no, l.line FROM balloon_log l LEFT JOIN relay_batches b ON l.batch_id = b.batch_id
+  QUALIFY row_number() OVER (PARTITION BY coalesce(b.resend_of, l.batch_id), l.line_no
+                             ORDER BY b.batch_id IS NOT NULL DESC, b.received_at DESC, l.batch_id DESC) = 1
+), lines AS""", 1) + """, minutes AS (
+  SELECT ts, count(*) AS readings, count(DISTINCT observatory) AS observatories, median(x_km::DOUBLE) AS mx,
+         median(y_km::DOUBLE) AS my, median(temperature_c::DOUBLE) FILTER (NOT repaired) AS temperature_c
+  FROM obs GROUP BY ts
+)
+SELECT m.ts, readings, observatories, mx AS x_km, my AS y_km, m.temperature_c,
+       max(sqrt((o.x_km - mx) ^ 2 + (o.y_km - my) ^ 2)) AS spread_km
+FROM minutes m JOIN obs o ON o.ts = m.ts GROUP BY ALL"""
+
+MONTHLY_TEMPERATURE_MAP_SQL = OBSERVATION_CTES + """
+SELECT date_trunc('month', ts)::DATE AS month, floor(x_km / 1000)::BIGINT AS cell_x, floor(y_km / 1000)::BIGINT AS cell_y,
+       count(*) AS readings, count(DISTINCT ts::DATE) AS days, median(temperature_c::DOUBLE) AS median_c
+FROM obs WHERE NOT repaired AND temperature_c IS NOT NULL GROUP BY ALL"""
+
+RELAY_BATCH_LATENCY_SQL = OBSERVATION_CTES + """
+SELECT b.batch_id, b.post_code, b.received_at, count(o.batch_id) AS observations,
+       (epoch_us(b.received_at) - epoch_us(max(o.ts))) / 60e6 AS newest_delay_minutes,
+       (epoch_us(b.received_at) - epoch_us(min(o.ts))) / 60e6 AS oldest_delay_minutes
+FROM relay_batches b LEFT JOIN obs o ON o.batch_id = b.batch_id GROUP BY b.batch_id, b.post_code, b.received_at"""
+
+INFER_OBSERVATORY_UNITS_SQL = OBSERVATION_CTES + """, assumed AS (
+  SELECT observatory, any_value(temp_unit) AS temp_unit, any_value(dist_unit) AS dist_unit FROM enriched GROUP BY observatory
+), own AS (
+  SELECT observatory, ts::DATE AS day, median(x) AS x, median(y) AS y, median(t_int) AS t,
+         median(x_km::DOUBLE) AS x_km, median(y_km::DOUBLE) AS y_km, median(temperature_c::DOUBLE) AS c
+  FROM enriched WHERE NOT repaired GROUP BY ALL
+), compared AS (
+  SELECT a.observatory, a.day, a.x, a.y, a.t, median(b.x_km) AS ox, median(b.y_km) AS oy, median(b.c) AS oc
+  FROM own a JOIN own b ON a.day = b.day AND a.observatory <> b.observatory GROUP BY ALL
+), misfits AS (
+  SELECT observatory, count(*) AS days,
+    [median(abs(t - oc)), median(abs((t - 32) * 5 / 9 - oc)), median(abs(t - 273.15 - oc))] AS mt,
+    [median(sqrt((x - ox) ^ 2 + (y - oy) ^ 2)), median(sqrt((x * 1.609344 - ox) ^ 2 + (y * 1.609344 - oy) ^ 2)),
+     median(sqrt((x / 1000 - ox) ^ 2 + (y / 1000 - oy) ^ 2))] AS md
+  FROM compared GROUP BY observatory
+), likely AS (
+  SELECT a.*, coalesce(days, 0) AS days,
+    CASE WHEN mt[list_position(['CELSIUS', 'FAHRENHEIT', 'KELVIN'], temp_unit)] = list_min(mt) THEN temp_unit
+         ELSE ['CELSIUS', 'FAHRENHEIT', 'KELVIN'][list_position(mt, list_min(mt))] END AS likely_temp_unit,
+    CASE WHEN md[list_position(['KM', 'MILES', 'METER'], dist_unit)] = list_min(md) THEN dist_unit
+         ELSE ['KM', 'MILES', 'METER'][list_position(md, list_min(md))] END AS likely_dist_unit
+  FROM assumed a LEFT JOIN misfits USING (observatory)
+)
+SELECT observatory, temp_unit, dist_unit, likely_temp_unit, likely_dist_unit, days,
+       (likely_temp_unit IS NULL OR likely_temp_unit IS NOT DISTINCT FROM temp_unit)
+       AND (likely_dist_unit IS NULL OR likely_dist_unit IS NOT DISTINCT FROM dist_unit) AS agrees
+FROM likely"""
+
+# Observations as if the lookup had listed the most frequent unlisted code with Fahrenheit and miles.
+RESTATE_CORRECTED_UNITS_SQL = OBSERVATION_CTES.replace("FROM observatories", f"""FROM (
+    SELECT observatory, temp_unit, dist_unit, location FROM observatories UNION ALL
+    SELECT observatory, 'FAHRENHEIT', 'MILES', NULL FROM (
+      {OBSERVATION_CTES} SELECT observatory FROM enriched WHERE NOT listed
+      GROUP BY observatory ORDER BY count(*) DESC, observatory LIMIT 1))""") + "SELECT * FROM obs"

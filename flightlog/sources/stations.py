@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlog.functions.text import trim_field
@@ -20,6 +20,12 @@ def _station_part(location, index: int):
     return F.when(both & value.isNotNull() & other.isNotNull(), value)
 
 
+def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The observatory lookup from a CSV file: code, temperature unit, distance unit, location, under a header."""
+    columns = "observatory string, temp_unit string, dist_unit string, location string"
+    return spark.read.schema(columns).csv(path, header=True, enforceSchema=True)
+
+
 def read_stations(lookup: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """observatory, temp_unit, dist_unit, station_x, station_y: one row per lookup row.
 
