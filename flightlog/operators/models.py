@@ -1,4 +1,4 @@
-"""Learned models of the flight: temperature by time, anomaly scores, drift forecast.
+"""Learned models of the flight: temperature by time and position, anomaly scores, drift forecast.
 
 The temperature models are robust time-binned regressors: the median (or
 quartiles) of training readings per UTC hour, falling back to the day and
@@ -19,6 +19,8 @@ from flightlog.operators.summaries import flight_track_hourly
 
 ACCURACY = 10_000
 MIN_BIN_READINGS = 5
+SQUARE_KM = 500.0  # side of the squares in which readings may differ from the time profile
+SHRINK = 50  # readings at which half of a square's difference is believed
 
 
 def _bins(rows: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def fit_time_profile(train: DataFrame, target: str = "temperature_c") -> dict[st
 
     def level(*keys):
         g = t.groupBy(*keys) if keys else t
-        return g.agg(F.count("*").alias("n"), q.alias("q"))
+        return g.agg(F.count("*").alias("n"), q.alias("q"), F.min(target).alias("lo"), F.max(target).alias("hi"))
 
     return {"hour": level("_hour"), "day": level("_day"), "flight": level()}
 
@@ -54,11 +56,32 @@ def training_rows(obs: DataFrame) -> DataFrame:
     return obs.where(~F.col("repaired") & F.col("temperature_c").isNotNull())
 
 
+def _squares(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_sx", F.floor(F.col("x_km") / SQUARE_KM)).withColumn("_sy", F.floor(F.col("y_km") / SQUARE_KM))
+
+
+def predict_temperature(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Adds predicted_c, learned from the time and position of the training rows.
+
+    The time profile gives the level; each square of the map adds the median
+    difference of its readings from that level, less so where they are few.
+    Predictions stay within the range of the training readings.
+    """
+    profile = fit_time_profile(train)
+    differences = _squares(apply_time_profile(train, profile)).groupBy("_sx", "_sy").agg(
+        F.count("*").alias("_n"), F.percentile_approx(F.col("temperature_c") - F.col("expected_c"), 0.5, ACCURACY).alias("_d"))
+    squares = bounded_broadcast(differences.select("_sx", "_sy", (F.col("_d") * F.col("_n") / (F.col("_n") + SHRINK)).alias("_shift")))
+    placed = _squares(apply_time_profile(rows, profile)).join(squares, ["_sx", "_sy"], "left")
+    flight = profile["flight"]
+    predicted = F.col("expected_c") + F.coalesce("_shift", F.lit(0.0))
+    inside = F.least(F.greatest(predicted, flight.select("lo").scalar()), flight.select("hi").scalar())
+    return placed.withColumn("predicted_c", inside).drop("_sx", "_sy", "_shift")
+
+
 def learned_temperature_imputation(obs: DataFrame) -> DataFrame:
-    """For every repaired row, the temperature the time profile predicts."""
-    profile = fit_time_profile(training_rows(obs))
-    targets = obs.where(F.col("repaired")).select("batch_id", "line_no", "ts")
-    return apply_time_profile(targets, profile).select("batch_id", "line_no", F.col("expected_c").alias("predicted_c"))
+    """For every row to repair, the temperature that its time and position predict."""
+    targets = obs.where(F.col("repaired")).select("batch_id", "line_no", "ts", "x_km", "y_km")
+    return predict_temperature(targets, training_rows(obs)).select("batch_id", "line_no", "predicted_c")
 
 
 def holdout_split(rows: DataFrame, fraction: float = 0.1, seed: int = 7) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +92,7 @@ def holdout_split(rows: DataFrame, fraction: float = 0.1, seed: int = 7) -> tupl
 
 
 def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7, evaluate_where=None) -> DataFrame:
-    """RMSE on held-out readings of the time profile and of the per-code mean.
+    """RMSE and median absolute error on held-out readings of the learned model and of the per-code mean.
 
     ``evaluate_where`` optionally restricts the held-out rows scored (for
     example to physically plausible readings); training always uses all.
@@ -77,12 +100,14 @@ def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7
     train, held = holdout_split(training_rows(obs), fraction, seed)
     if evaluate_where is not None:
         held = held.where(evaluate_where)
-    profile = fit_time_profile(train)
     code_mean = train.groupBy("observatory").agg(F.avg("temperature_c").alias("code_mean"))
-    scored = apply_time_profile(held, profile).join(code_mean, "observatory", "left")
+    scored = predict_temperature(held, train).join(code_mean, "observatory", "left")
+    model, mean = F.col("temperature_c") - F.col("predicted_c"), F.col("temperature_c") - F.col("code_mean")
     return scored.agg(
-        F.sqrt(F.avg((F.col("temperature_c") - F.col("expected_c")) ** 2)).alias("model_rmse"),
-        F.sqrt(F.avg((F.col("temperature_c") - F.col("code_mean")) ** 2)).alias("code_mean_rmse"),
+        F.sqrt(F.avg(model ** 2)).alias("model_rmse"),
+        F.sqrt(F.avg(mean ** 2)).alias("code_mean_rmse"),
+        F.percentile_approx(F.abs(model), 0.5, ACCURACY).alias("model_median_error"),
+        F.percentile_approx(F.abs(mean), 0.5, ACCURACY).alias("code_mean_median_error"),
         F.count("*").alias("held_out"),
     )
 

@@ -12,28 +12,26 @@ from pyspark.sql import functions as F
 
 from flightlog.functions.time import hour_of, instant_seconds, utc_seconds
 from flightlog.operators.broadcast import bounded_broadcast
+from flightlog.operators.stats import repaired_partials
 
 
-
-def daily_observatory_summary(obs: DataFrame) -> DataFrame:
-    return obs.groupBy(F.to_date("ts").alias("day"), "observatory").agg(
-        F.count("*").alias("observations"),
-        F.count_if("repaired").alias("repaired"),
-        F.min("temperature_c").alias("min_c"),
-        F.max("temperature_c").alias("max_c"),
-        F.avg("temperature_c").alias("mean_c"),
-    )
+def daily_observatory_summary(resolved: DataFrame) -> DataFrame:
+    """Figures per UTC date and code, from rows that are not repaired yet."""
+    return repaired_partials(resolved, F.to_date("ts").alias("day")).select(
+        "day", "observatory", F.col("rows").alias("observations"), "repaired",
+        F.col("lo").alias("min_c"), F.col("hi").alias("max_c"), F.try_divide("s", "n").alias("mean_c"))
 
 
-def hourly_temperature_series(obs: DataFrame) -> DataFrame:
+def hourly_temperature_series(resolved: DataFrame) -> DataFrame:
+    """Figures per UTC hour over all codes, from rows that are not repaired yet."""
     return (
-        obs.where(F.col("temperature_c").isNotNull())
-        .groupBy(hour_of(F.col("ts")).alias("hour"))
+        repaired_partials(resolved, hour_of(F.col("ts")).alias("hour")).where("n > 0")
+        .groupBy("hour")
         .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperature_c").alias("mean_c"),
-            F.min("temperature_c").alias("min_c"),
-            F.max("temperature_c").alias("max_c"),
+            F.sum("n").alias("readings"),
+            (F.sum("s") / F.sum("n")).alias("mean_c"),
+            F.min("lo").alias("min_c"),
+            F.max("hi").alias("max_c"),
         )
     )
 

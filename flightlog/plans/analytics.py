@@ -39,7 +39,7 @@ def learned_temperature_imputation(spark: SparkSession, folder: str) -> DataFram
 
 
 def imputation_holdout_rmse(spark: SparkSession, folder: str, lowest: float = -150.0, highest: float = 100.0) -> DataFrame:
-    """Hold-out RMSE of the learned time profile against per-code means: over all readings, and over plausible ones."""
+    """Hold-out errors of the learned temperature model against per-code means: over all readings, and over plausible ones."""
     obs = _resolved(spark, folder)
     plausible = F.col("temperature_c").between(lowest, highest)
     every = models.imputation_holdout_rmse(obs).withColumn("readings", F.lit("all"))

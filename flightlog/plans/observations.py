@@ -72,7 +72,7 @@ def mean_celsius_by_observatory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_of_observatory_means(spark: SparkSession, folder: str) -> DataFrame:
-    return figures.mean_of_observatory_means(_obs(spark, folder))
+    return figures.mean_of_means(figures.repaired_partials(_resolved(spark, folder)))
 
 
 def total_station_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +98,9 @@ def speed_outliers(spark: SparkSession, folder: str, limit: float = path.SPEED_L
 def flight_statistics(spark: SparkSession, folder: str, stats=None) -> DataFrame:
     """Requested flight statistics (default all) as (statistic, observatory, value)."""
     chosen = figures.requested_statistics(stats)
-    obs = _obs(spark, folder)
-    distance = path.path_distance(_resolved(spark, folder)) if figures.DISTANCE_TRAVELLED in chosen else None
-    return figures.flight_statistics(obs, distance, chosen)
+    obs = _resolved(spark, folder)
+    distance = path.path_distance(obs) if figures.DISTANCE_TRAVELLED in chosen else None
+    return figures.combine_statistics(figures.repaired_partials(obs), distance, chosen)
 
 
 def filter_observatory(spark: SparkSession, folder: str, code: str = "AU") -> DataFrame:
@@ -138,11 +138,11 @@ def normalized_export(spark: SparkSession, folder: str, temp_unit: str = "FAHREN
 
 
 def daily_observatory_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.daily_observatory_summary(_obs(spark, folder))
+    return summaries.daily_observatory_summary(_resolved(spark, folder))
 
 
 def hourly_temperature_series(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.hourly_temperature_series(_obs(spark, folder))
+    return summaries.hourly_temperature_series(_resolved(spark, folder))
 
 
 def flight_track_hourly(spark: SparkSession, folder: str) -> DataFrame:

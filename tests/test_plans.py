@@ -9,7 +9,7 @@ def plan_of(df) -> str:
 
 
 def test_ingest_runs_in_the_jvm_with_broadcast_lookups(spark, small):
-    plan = plan_of(obs_jobs.ingest_observations(spark, small))
+    plan = plan_of(obs_jobs.filter_observatory(spark, small))  # the plan behind the written table
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan

@@ -213,6 +213,8 @@ def test_imputation_beats_code_means_on_plausible_readings(spark, observations):
     plausible = F.col("temperature_c").between(-150.0, 100.0)
     r = models.imputation_holdout_rmse(observations, evaluate_where=plausible).first()
     assert r.model_rmse <= 0.8 * r.code_mean_rmse
+    every = models.imputation_holdout_rmse(observations).first()
+    assert every.model_median_error <= 0.8 * every.code_mean_median_error
     preds = models.learned_temperature_imputation(observations)
     lo, hi = observations.where(~F.col("repaired")).agg(F.min("temperature_c"), F.max("temperature_c")).first()
     bounds = preds.agg(F.min("predicted_c"), F.max("predicted_c"), F.count("*")).first()
