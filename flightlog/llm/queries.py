@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from flightlog.llm import (
     language, mixing, quality_classifier, quality_rules, secret_scan, sharding, simhash, token_counts, top_k, word_bpe,
 )
-from flightlog.session import scratch_path
+from flightlog.session import scratch_path, store
 from flightlog.sources.tables import read_table
 
 TOKEN_LIMIT = 4096
 SHARDS = 24
+SHARD_FILE_BYTES = 32_000_000  # text in each file of a shard
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -90,13 +91,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS) -> DataFrame:
-    """Random shard and slot of every document, shards alike in row count."""
+def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS, path: str | None = None) -> DataFrame:
+    """Write all documents as random shards alike in row count; size, checksum, shard and slot of every written row.
+
+    The shards go to ``path``, or to a new folder beside the session's checkpoints.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 8
     crc = F.crc32(F.coalesce(F.col("text"), F.lit("")))
-    rows = read_table(spark, folder, "documents").select("doc_id", size.alias("size"), crc.alias("text_crc32"))
-    return sharding.assign_shards(rows, shards).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    # Keys may be missing or repeated; the place in its file tells each row apart.
+    docs = read_table(spark, folder, "documents").select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    rows = store(docs.select("_row", "doc_id", size.alias("size"), crc.alias("text_crc32")), "sizes")
+    mean = rows.agg(F.avg("size")).first()[0] or 1
+    written = sharding.write_shards(docs, sharding.assign_shards(rows, shards, id="_row"), path or scratch_path(spark, "shards"), "_row",
+                                    file_rows=max(1, int(SHARD_FILE_BYTES / mean)), keep_key=False)
+    return written.select(
+        "doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
 
 
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:

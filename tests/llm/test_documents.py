@@ -1,12 +1,13 @@
 """Quality rules, the learned score, languages, mixing, shards and secrets on rows made up for the tests."""
 
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightlog.llm import language, mixing, quality_classifier, quality_rules, secret_scan, sharding
+from flightlog.llm import language, mixing, quality_classifier, quality_rules, queries, secret_scan, sharding
 from flightlog.session import scratch_path
 
 DOCS = "doc_id long, text string, source string"
@@ -119,6 +120,25 @@ def test_shards_are_even_and_stable(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().count() == 3
 
 
+def test_whole_documents_are_written_as_shards(spark, tmp_path):
+    texts = [(None, "no key"), (None, "no key either"), (1, "twice"), (1, "twice"), (2, "one text"), (2, "another text"), (3, None)]
+    rows = texts + [(k, f"text {k}") for k in range(10, 60)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.document_shards(spark, str(tmp_path), 4, str(tmp_path / "shards")).collect()
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(((r.doc_id, r.text) for r in written), key=str) == sorted(rows, key=str)
+    assert sorted((r.shard, r.slot) for r in got) == sorted((k % 4, k // 4) for k in range(len(rows)))
+    held = {(r.shard, r.slot): (r.doc_id, len(r.text or "") + 8, zlib.crc32((r.text or "").encode())) for r in written}
+    assert held == {(r.shard, r.slot): (r.doc_id, r.size, r.text_crc32) for r in got}
+
+
+def test_shards_have_files_of_consecutive_slots(spark, tmp_path):
+    docs = spark.range(100).selectExpr("id as doc_id", "'text' as text")
+    written = sharding.write_shards(docs, sharding.assign_shards(docs.select("doc_id"), 2), str(tmp_path / "shards"), file_rows=20)
+    files = written.groupBy("shard", F.input_file_name()).agg(F.min("slot").alias("a"), F.max("slot").alias("b"), F.count("*").alias("n")).collect()
+    assert len(files) == 6 and all(r.b - r.a + 1 == r.n <= 20 for r in files)
+
+
 # All keys and passwords below are made up for the test.
 SECRETS = [
     "nothing here", None, "", 'é password = "abc123-xyz" and token: 12345', "AKIA" + "Q7" * 8 + " AKIASHORT",
