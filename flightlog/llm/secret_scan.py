@@ -84,8 +84,8 @@ def scan(versions: DataFrame, ledger: str, key: str = "doc_id", text: str = "tex
     """``key``, blob and spans (kind, start, end; by start, then in rule order) of every row.
 
     ``ledger`` is a shared folder; a second scan with the same ledger reads
-    only new contents.  ``key`` must be unique within ``versions``.  Rows
-    without a finding have an empty list.
+    only new contents.  Rows may share a ``key`` or lack one.  Rows without a
+    finding have an empty list.
     """
     spark = versions.sparkSession
     checkpoint_root(spark)
@@ -93,14 +93,13 @@ def scan(versions: DataFrame, ledger: str, key: str = "doc_id", text: str = "tex
     wanted = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
     seen = read_ledger(spark, ledger).groupBy("blob").agg(F.collect_set(F.struct("kind", "version")).alias("done"))
     pending = (
-        paths.groupBy("blob").agg(F.min("key").alias("key")).join(seen, "blob", "left")
-        .select("key", "blob", F.array_except(wanted, F.coalesce("done", F.array().cast("array<struct<kind:string,version:int>>"))).alias("open"))
+        paths.select("blob").distinct().join(seen, "blob", "left")
+        .select("blob", F.array_except(wanted, F.coalesce("done", F.array().cast("array<struct<kind:string,version:int>>"))).alias("open"))
         .where(F.size("open") > 0).checkpoint(eager=True)
     )
-    blobs = (
-        versions.select(F.col(key).alias("key"), F.col(text).alias("text")).join(pending, "key")
-        .select("blob", "text", F.col("open.kind").alias("kinds"))
-    )
+    # Copies collapse where they are read, so a common content does not gather in one task.
+    contents = versions.groupBy(content_address(F.col(text)).alias("blob")).agg(F.first(text).alias("text"))
+    blobs = contents.join(pending, "blob").select("blob", "text", F.col("open.kind").alias("kinds"))
     spans = find_spans(blobs, rules).groupBy("blob", "kind").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     rows = pending.select("blob", F.explode("open").alias("o")).select("blob", "o.kind", "o.version").join(spans, ["blob", "kind"], "left")
     none = F.array().cast("array<struct<start:int,end:int>>")

@@ -1,5 +1,6 @@
 """Quality rules, the learned score, languages, mixing, shards and secrets on rows made up for the tests."""
 
+import hashlib
 import re
 import zlib
 
@@ -166,3 +167,10 @@ def test_secrets_are_found_once_per_content(spark):
     assert clean[0].text == "nothing here" and clean[1].text is None
     assert clean[3].text == 'é password = "[REDACTED]" and token: 12345'
     assert not any(spans_by_hand(r.text) for r in clean)
+
+
+def test_secrets_of_missing_and_shared_keys(spark):
+    rows = [(None, SECRETS[3]), (1, SECRETS[4]), (1, SECRETS[4]), (2, SECRETS[5]), (2, SECRETS[6]), (None, "clean")]
+    found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), scratch_path(spark, "ledger"))
+    got = [(r.doc_id, r.blob, [tuple(s) for s in r.spans]) for r in found.collect()]
+    assert sorted(got, key=str) == sorted(((k, hashlib.sha256(t.encode()).hexdigest(), spans_by_hand(t)) for k, t in rows), key=str)
