@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and n_chars brought up to date."""
     found = secret_scan.scan(docs, scratch_path(spark, "secret-ledger"))
-    flagged = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.lit(True).alias("_secret"))
-    rows = secret_scan.redact(docs.join(flagged, F.col("doc_id") == F.col("_id"), "left"), F.col("_secret"))
+    flagged = found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.lit(True).alias("_secret")).distinct()
+    rows = secret_scan.redact(docs.join(flagged, secret_scan.content_address(F.col("text")) == F.col("_blob"), "left"), F.col("_secret"))
     length = F.when(F.col("_secret"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return rows.withColumn("n_chars", length).select(*docs.columns)
 

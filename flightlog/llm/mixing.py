@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlog.session import checkpoint_root
+from flightlog.session import checkpoint_root, store
 
 WEIGHTS = (3, 1, 2)  # by source in code point order, repeating
 SHARE = 1.5  # total budget as a share of all words
@@ -53,27 +53,29 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def queue(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 29,
-          **budget) -> DataFrame:
+          id: str | None = None, **budget) -> DataFrame:
     """Every row's place in its source's queue: ``key``, source, size, source_size, target, before, finish.
 
     ``before`` counts the source's words ahead of the row; ``finish`` is the
     virtual time at which its first copy is done, null for a source without a
     word.  A missing source is a source of its own.  The order depends on
-    ``key`` and the seed alone; ``key`` should be unique.  ``budget`` goes to
+    ``key`` and the seed; rows without a key are placed by their text.  A column
+    ``id`` that is unique to each row is returned too.  ``budget`` goes to
     ``source_targets``.
     """
     checkpoint_root(docs.sparkSession)
-    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    own = [id] if id else []
+    place = F.xxhash64(F.lit(seed), F.col(key), F.when(F.col(key).isNull(), F.xxhash64(text)))  # nulls leave a hash as it is
+    sized = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), place.alias("place"), *own)
     sized = sized.checkpoint(eager=True)  # narrow rows; the texts are read once
     runs = max(1, math.isqrt(sized.count()))
-    place = F.xxhash64(F.lit(seed), "key")
     # A long queue is cut into runs by ranges of the hash, so that no task holds a
     # whole source.  With n rows, there are about as many runs as rows in a run.
-    cut = sized.select("*", place.alias("place"), F.floor((place / F.lit(2.0**64) + 0.5) * runs).alias("run"))
+    cut = sized.select("*", F.floor((F.col("place") / F.lit(2.0**64) + 0.5) * runs).alias("run"))
     starts = cut.groupBy("source", "run").agg(F.sum("size").alias("words"))
     ahead = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = starts.select("source", "run", F.coalesce(F.sum("words").over(ahead), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("source", "run").orderBy("place", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy("source", "run").orderBy("place", "key", "size", *own).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lined = cut.withColumn("upto", F.sum("size").over(inside))
     known = starts.join(source_targets(sized, **budget).withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     known = known.select(F.col("source").alias("s"), F.col("run").alias("r"), "start", "source_size", "target")
@@ -81,7 +83,7 @@ def queue(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     upto = F.col("start") + F.col("upto")
     return joined.select(
         F.col("key").alias(key), "source", "size", "source_size", "target", (upto - F.col("size")).alias("before"),
-        F.try_divide(upto.cast("double"), F.col("target")).alias("finish"),
+        F.try_divide(upto.cast("double"), F.col("target")).alias("finish"), *own,
     )
 
 
@@ -99,15 +101,15 @@ def mix(docs: DataFrame, key: str = "doc_id", repeats: int = REPEATS, **options)
 
     Documents stay whole: a copy is in the mix when more than half of it is
     due before the budget is spent, so a source misses its target by half a
-    document at most.  A document taken twice has two rows.  ``key`` must be
-    unique; ``options`` go to ``queue``.
+    document at most.  A document taken twice has two rows.  Rows may share a
+    ``key`` or lack one; ``options`` go to ``queue``.
     """
-    rows = queue(docs, key, repeats=repeats, **options)
-    copies = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("copy"))
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    copies = queue(rows, key, id="_row", repeats=repeats, **options).select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("copy"))
     passed = F.col("source_size") * F.col("copy")
     due = copies.where(passed + F.col("before") + F.col("size") / 2 < F.col("target"))
-    due = due.select(F.col(key).alias("_key"), (F.col("finish") + passed / F.col("target")).alias("_finish"))
-    mixed = docs.join(due, F.col(key) == F.col("_key"))
+    due = due.select("_row", (F.col("finish") + passed / F.col("target")).alias("_finish"))
+    mixed = rows.join(due, "_row")
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return mixed.repartitionByRange(parts, "_finish", "_key").sortWithinPartitions("_finish", "_key").select(
+    return mixed.repartitionByRange(parts, "_finish", key, "_row").sortWithinPartitions("_finish", key, "_row").select(
         *[F.col(f"`{c}`") for c in docs.columns])

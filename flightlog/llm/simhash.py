@@ -18,12 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlog.llm.arrow import slices, with_columns
 from flightlog.llm.components import connected_components
-from flightlog.session import checkpoint_root
+from flightlog.session import checkpoint_root, store
 
 SHINGLE = 3  # words
 DISTANCE = 2  # most differing bits of a link
@@ -140,12 +140,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each near-duplicate group: that with the smallest ``key``.
+    """One row of each near-duplicate group: that with the smallest ``key``, or any if none has one.
 
-    If that key occurs more than once, one of its rows stays.  Rows without a
-    key cannot be told apart and are dropped.
+    Rows may share a ``key`` or lack one; only their texts decide what belongs together.
     """
-    first = near_duplicates(docs, key, text).where(F.col(key) == F.col("component_id")).select(key)
-    rows = docs.join(first, key, "left_semi")
-    again = Window.partitionBy(key).orderBy(F.xxhash64(F.col(text)))
-    return rows.withColumn("_n", F.row_number().over(again)).where(F.col("_n") == 1).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, "_row", text).select("_row", "component_id").join(rows.select("_row", F.col(key).alias("key")), "_row")
+    first = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

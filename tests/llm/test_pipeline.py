@@ -28,3 +28,18 @@ def test_empty_and_missing_values(spark, small):
         docs = spark.createDataFrame(rows, schema)
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, small).count() <= len(rows)
+
+
+def test_missing_and_shared_ids_lose_no_document(spark, small):
+    # Made-up texts, one with a made-up password.
+    texts = [" ".join(f"{w}{'abcdefghij'[k % 10]}{'klmnopq'[k % 7]}" for k in range(60)) for w in ("sun", "moon", "sea", "wind", "rain")]
+    texts[1] += ' password = "abc123-xyz"'
+    ids = [None, None, 7, 7, 8]
+    rows = [(i, t, "en", "web", len(t)) for i, t in zip(ids, texts)] + [(9, texts[2], "en", "web", len(texts[2]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    want = sorted((str(i), t.replace("abc123-xyz", "[REDACTED]")) for i, t in zip(ids, texts))
+    single = corpus_pipeline.drop_near_duplicates(spark, docs, small)
+    clean = corpus_pipeline.redact_secrets(spark, single, small)
+    assert sorted((str(r.doc_id), r.text) for r in clean.collect()) == want
+    mixed = [(str(r.doc_id), r.text) for r in corpus_pipeline.mix_sources(spark, clean, small).collect()]
+    assert sorted(set(mixed)) == want and max(map(mixed.count, mixed)) <= 2
