@@ -87,28 +87,27 @@ def queue(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     )
 
 
-def taken_words(repeats: int = REPEATS) -> Column:
-    """Words that a queued row gives until the budget is spent, over all its copies."""
-    total = F.lit(0).cast("bigint")
-    for copy in range(repeats):
-        left = F.floor("target") - F.col("source_size") * copy - F.col("before")
-        total = total + F.greatest(F.lit(0), F.least(F.col("size"), left))
-    return total
+def copies(repeats: int = REPEATS) -> Column:
+    """How many copies of a queued row the mix takes.
+
+    Documents stay whole: a copy is taken when more than half of it is due
+    before the budget is spent, so a source misses its target by half a document
+    at most.
+    """
+    ahead = F.col("before") + F.col("size") / 2
+    return sum((F.when(F.col("source_size") * c + ahead < F.col("target"), 1).otherwise(0) for c in range(repeats)), F.lit(0))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", repeats: int = REPEATS, **options) -> DataFrame:
     """The mixed documents in their global order, with the columns of ``docs``.
 
-    Documents stay whole: a copy is in the mix when more than half of it is
-    due before the budget is spent, so a source misses its target by half a
-    document at most.  A document taken twice has two rows.  Rows may share a
-    ``key`` or lack one; ``options`` go to ``queue``.
+    ``copies`` says which are taken; a document taken twice has two rows.  Rows
+    may share a ``key`` or lack one; ``options`` go to ``queue``.
     """
     rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    copies = queue(rows, key, id="_row", repeats=repeats, **options).select("*", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("copy"))
-    passed = F.col("source_size") * F.col("copy")
-    due = copies.where(passed + F.col("before") + F.col("size") / 2 < F.col("target"))
-    due = due.select("_row", (F.col("finish") + passed / F.col("target")).alias("_finish"))
+    taken = queue(rows, key, id="_row", repeats=repeats, **options).withColumn("copies", copies(repeats)).where("copies > 0")
+    due = taken.select("_row", "finish", "source_size", "target", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    due = due.select("_row", (F.col("finish") + F.col("source_size") * F.col("copy") / F.col("target")).alias("_finish"))
     mixed = rows.join(due, "_row")
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return mixed.repartitionByRange(parts, "_finish", key, "_row").sortWithinPartitions("_finish", key, "_row").select(

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlog.llm import (
-    language, mixing, quality_classifier, quality_rules, secret_scan, sharding, simhash, token_counts, top_k, word_bpe,
+    importance, language, language_model, mixing, quality_classifier, quality_rules, secret_scan, sharding, simhash, token_counts,
+    top_k, vector_codes, word_bpe,
 )
+from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.session import scratch_path, store
 from flightlog.sources.tables import read_table
 
@@ -36,11 +38,15 @@ def nearest_vectors(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k vectors with the highest integer inner product for every twentieth vector.
 
     Components are scaled by 64 and floored.  Vectors that are missing or hold
-    a missing, non-finite or unrepresentable component take no part.
+    a missing or non-finite component take no part.  A component or a reported
+    score that does not fit a bigint stops the query with an error.
     """
-    scaled = F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")))
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < 2.0**40, F.lit(False)))
-    vectors = read_table(spark, folder, "embeddings").where(finite).select("vec_id", scaled.alias("vector"))
+    def whole(x: Column) -> Column:
+        y = F.lit(64.0) * x.cast("double")
+        return F.when(F.abs(y) < 2.0**63, F.floor(y)).otherwise(F.raise_error(F.lit("a vector component does not fit a bigint")).cast("bigint"))
+
+    vectors = read_table(spark, folder, "embeddings").where(vector_codes.usable(F.col("embedding")))
+    vectors = vectors.select("vec_id", F.transform("embedding", whole).alias("vector"))
     return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k)
 
 
@@ -65,10 +71,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document the mix takes, in the order of the mix."""
+    """The words that the mix takes of every document, all copies together, in the order of the mix."""
     rows = mixing.queue(read_table(spark, folder, "documents"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.select("doc_id", "size", "source_size", "target", mixing.taken_words().alias("taken"), "finish").repartitionByRange(
+    taken = (mixing.copies() * F.col("size")).cast("bigint")
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "finish").repartitionByRange(
         parts, "finish", "doc_id").sortWithinPartitions("finish", "doc_id")
 
 
@@ -118,3 +125,27 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's encoding and decoding with the 49k word vocabulary."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return word_bpe.encode_texts(docs, vocabulary("word_bpe_49k.json"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every vector, its error, that of all vectors with the same label, and the codebooks' digest."""
+    codes, books = vector_codes.compress(read_table(spark, folder, "embeddings"), keep=("label",))
+    codes = store(codes, "vector-codes")
+    entries = [] if books is None else [str(v) for p in range(len(books.history)) for v in books.entries(p).ravel().tolist()]
+    labels = bounded_broadcast(codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "l"))
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("l"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.sha2(F.lit(",".join(entries)), 256).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark texts; the tenth that is drawn has ranks."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a language model; a seventh is held out from learning."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    model = language_model.learn(docs.where(~F.col("held_out")))
+    found = language_model.score(docs, model, ("doc_id", "held_out"))
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -75,7 +75,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _exact_type(a: np.ndarray, b: np.ndarray) -> type:
     largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(1, a.shape[1])
-    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64 if largest < 2**63 else object
 
 
 def top_k(candidates: DataFrame, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "vector") -> DataFrame:
@@ -84,7 +84,8 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int, key: str = "vec_id"
     Both tables hold a unique bigint ``key`` and an array<bigint> ``vector``
     without nulls; a query never finds its own key.  Only vectors of the same
     length are compared.  Missing and empty vectors take no part.  A query
-    with fewer than k partners returns all of them.
+    with fewer than k partners returns all of them.  A score to be returned that
+    does not fit a bigint is an error.
     """
     def prepared(df: DataFrame) -> DataFrame:
         return df.select(F.col(key).cast("bigint").alias("id"), F.col(vector).alias("v")).where(F.size("v") > 0)

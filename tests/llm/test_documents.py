@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,20 +91,21 @@ def test_mix_meets_targets(spark):
     sources = ["a", "b", "é", None]
     rows = [(k, " ".join(["w"] * int(rng.integers(0, 60))), sources[min(int(rng.integers(0, 9)), 3)]) for k in range(900)]
     docs = spark.createDataFrame(rows, DOCS)
-    queued = mixing.queue(docs).withColumn("taken", mixing.taken_words()).collect()
+    queued = mixing.queue(docs).withColumn("taken", mixing.copies() * F.col("size")).collect()
     sizes = {s: sum(len(t.split()) for _, t, x in rows if x == s) for s in sources}
     want = fill_by_hand(sizes, dict(zip(sources, (3, 1, 2, 3))), 1.5 * sum(sizes.values()))
     assert len(queued) == len(rows)
     for s in sources:
         own = [r for r in queued if r.source == s]
         assert own[0].target == pytest.approx(want[s]) and own[0].source_size == sizes[s]
-        assert abs(sum(r.taken for r in own) - want[s]) <= 1
+        assert abs(sum(r.taken for r in own) - want[s]) <= 30  # half the longest document
         assert all(r.taken <= 2 * r.size for r in own)
-    mixed = mixing.mix(docs).collect()
-    for s in sources:
-        assert abs(sum(len(r.text.split()) for r in mixed if r.source == s) - want[s]) <= 60
+    delivered = Counter()
+    for r in mixing.mix(docs).collect():
+        delivered[r.doc_id] += len(r.text.split())
+    assert {r.doc_id: r.taken for r in queued if r.taken} == +delivered
     assert mixing.queue(docs.limit(0)).count() == 0
-    assert mixing.queue(docs.withColumn("text", F.lit(None).cast("string"))).agg(F.sum(mixing.taken_words())).first()[0] == 0
+    assert mixing.queue(docs.withColumn("text", F.lit(None).cast("string"))).agg(F.sum(mixing.copies())).first()[0] == 0
 
 
 def test_shards_are_even_and_stable(spark, tmp_path):

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flightlog.llm import simhash, top_k
+from flightlog.llm import queries, simhash, top_k
 from flightlog.llm.components import connected_components
 
 
-@pytest.mark.parametrize("scale", [3, 40, 2_000_000])
+@pytest.mark.parametrize("scale", [3, 40, 2_000_000, 2**30])
 def test_top_k_equals_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 60)
     monkeypatch.setattr(top_k, "QUERY_ROWS", 9)
@@ -28,6 +28,16 @@ def test_top_k_equals_brute_force(spark, monkeypatch, scale):
         assert [found[q, r + 1] for r in range(6)] == [(k, score[k]) for k in order]
 
 
+def test_large_components_take_part(spark, tmp_path):
+    rows = [(0, [1.0, 1.0]), (20, [2.0**41, 0.0]), (3, [1.0, float("inf")]), (4, [1.0, None]), (5, None), (6, [0.5, 0.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = queries.nearest_vectors(spark, str(tmp_path), 2)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 20, 2**53), (0, 2, 6, 2048), (20, 1, 0, 2**53), (20, 2, 6, 2**52)]
+    spark.createDataFrame([(7, [2.0**41, 0.0])], "vec_id long, embedding array<double>").write.mode("append").parquet(str(tmp_path / "embeddings.parquet"))
+    with pytest.raises(Exception, match="too large|Overflow"):  # a score of 2**94
+        queries.nearest_vectors(spark, str(tmp_path), 2).collect()
+
+
 def groups_by_hand(n, linked):
     owner = list(range(n))
 
