@@ -3,7 +3,9 @@
 Counts of words and word runs are kept on a logarithmic scale: a run seen n
 times has a level near log n.  The filter stores the run once for each level up
 to its own, so its level is found by asking for 1, 2, 3... until one is missing.
-A run is stored by a 64-bit hash, never as text.
+
+Words and runs are known by 64-bit hashes, never as text.  Among ten million
+words, two share a hash with a chance of three in a million.
 
 The filter grows with the corpus.  It is built as slices of fixed size, each by
 one task, and broadcast in pieces of at most ``PIECE_BYTES``: the texts are read
@@ -17,29 +19,29 @@ join, which no frequent word can then overload.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlog.llm.arrow import slices
-from flightlog.llm.words import lower_ascii, numbered, sums
+from flightlog.llm.words import lower_ascii, sums
 from flightlog.session import store
 
 ORDER = 2  # words in the longest run
 BASE = 1.5  # counts of one level lie within this factor
 STRENGTH = 20.0  # weight of the shorter run's estimate, in occurrences
 SLICE_BITS = 1 << 20
-ITEM_BITS = 10  # filter bits for each stored level
-HASHES = 4
-PIECE_BYTES = 64 << 20  # filter broadcast at once
+ITEM_BITS = 12  # filter bits for each stored level
+HASHES = 4  # bits that a stored level sets, all in one 64-bit block
+PIECE_BYTES = 128 << 20  # filter broadcast at once
 FREQUENT = 50_000  # words whose exact counts are broadcast
-WORD_BYTES = 100  # longest word among them
 LEVELS = 100  # a count of 2**58
-BEGIN, END = b"\n", b" "  # no word holds a space, so no word equals them
+BEGIN, END = 1, 2  # stand for the ends of a text among the word hashes
 LOWER = lower_ascii()
 
 
@@ -56,23 +58,31 @@ def estimates() -> np.ndarray:
 
 def _mix(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of two numbers, for arrays."""
-    x = a * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b) if isinstance(b, int) else a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = a * np.uint64(0x9E3779B97F4A7C15)
+    x += np.uint64(b) if isinstance(b, int) else b
     x ^= x >> np.uint64(32)
     x *= np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
+    x ^= x >> np.uint64(29)
+    return x
 
 
-def _sequences(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Lower-cased words of each text between a begin and an end mark, numbered."""
-    return numbered([BEGIN, *(t or b"").translate(LOWER).split(), END] for t in texts)
+def _hashed(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's lower-cased words between a begin and an end mark, where each text begins and ends, and places in it."""
+    import xxhash
 
+    words = [(t or b"").translate(LOWER).split() for t in texts]
+    ends = np.concatenate([[0], np.cumsum([len(w) + 2 for w in words], dtype=np.int64)])
+    place = np.arange(ends[-1]) - np.repeat(ends[:-1], np.diff(ends))
+    found = np.full(ends[-1], BEGIN, np.uint64)
+    found[ends[1:] - 1] = END
+    inner = place > 0
+    inner[ends[1:] - 1] = False
+    found[inner] = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, int(inner.sum()))
+    return found, ends, place
 
-def _grams(names: list[bytes], codes: np.ndarray, ends: np.ndarray, order: int) -> list[np.ndarray]:
-    """For n = 1 to ``order``, the hash of the run of n words that ends at each place; 0 where the text begins later."""
-    import xxhash
 
-    word = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))[codes]
-    place = np.arange(len(codes)) - np.repeat(ends[:-1], np.diff(ends))
+def _grams(word: np.ndarray, place: np.ndarray, order: int) -> list[np.ndarray]:
+    """For n = 1 to ``order``, the hash of the run of n words that ends at each place; 0 where the text begins later."""
     found = [word]
     for n in range(1, order):
         longer = np.zeros_like(word)
@@ -82,18 +92,47 @@ def _grams(names: list[bytes], codes: np.ndarray, ends: np.ndarray, order: int)
     return found
 
 
-def _positions(gram: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The places in its slice where a run's level sets a bit."""
+def _spots(gram: np.ndarray, level: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The 64-bit block of its slice that holds a run's level, and the bits set there."""
     h = _mix(gram, level)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    for k in range(HASHES):
-        yield ((h + np.uint64(k) * step) % np.uint64(SLICE_BITS)).astype(np.int64)
+    block = (h & np.uint64(SLICE_BITS // 64 - 1)).astype(np.int64)
+    return block, [h >> np.uint64(58 - 6 * k) & np.uint64(63) for k in range(HASHES)]
 
 
 def _slice_of(gram: np.ndarray, n_slices: int) -> np.ndarray:
     return (_mix(gram, 0) % np.uint64(n_slices)).astype(np.int64)
 
 
+def filter_slice(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The blocks of a slice that holds these runs."""
+    flags = np.zeros(SLICE_BITS, bool)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        block, bits = _spots(gram[level >= k], k)
+        for bit in bits:
+            flags[block * 64 + bit.astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").view(np.uint64)
+
+
+def levels(gram: np.ndarray, blocks: np.ndarray, first: int, n_slices: int) -> np.ndarray:
+    """The level of every run, by the slices from ``first`` on; 0 for runs that are not stored or belong to another slice."""
+    per_slice = SLICE_BITS // 64
+    start = (_slice_of(gram, n_slices) - first) * per_slice
+    found = np.zeros(len(gram), np.uint8)
+    left = np.flatnonzero((start >= 0) & (start < len(blocks)))
+    gram, start = gram[left], start[left]
+    for k in range(1, LEVELS + 1):
+        block, bits = _spots(gram, k)
+        mask = np.zeros(len(gram), np.uint64)
+        for bit in bits:
+            mask |= np.uint64(1) << bit
+        held = blocks[start + block] & mask == mask
+        left, gram, start = left[held], gram[held], start[held]
+        if not len(left):
+            break
+        found[left] = k
+    return found
+
+
 @dataclass
 class LanguageModel:
     """What scoring needs of the training texts."""
@@ -101,81 +140,49 @@ class LanguageModel:
     tokens: int  # end marks included
     distinct: int  # the end mark included
     texts: int
-    words: DataFrame  # word (binary), n
-    frequent: dict[bytes, int]
-    filter: DataFrame  # slice, bits
+    words: DataFrame | None  # word (hash), n
+    filter: DataFrame | None  # slice, blocks
     slices: int
     order: int
 
 
-def _counted(texts: DataFrame, order: int | None) -> DataFrame:
-    """(item, n) of all words as binary, or of all runs up to ``order`` words as hashes; repeats in a batch are combined."""
+def learn(docs: DataFrame, text: str = "text", order: int = ORDER) -> LanguageModel:
+    """The model of all whole texts of ``docs``; missing texts are empty ones."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(0)):
-                names, codes, ends = _sequences(batch.column(0)[a:b].to_pylist())
-                if order is None:
-                    n = np.bincount(codes, minlength=len(names))
-                    yield pa.record_batch([pa.array(names, pa.binary()), pa.array(n)], ["item", "n"])
-                else:
-                    grams = np.concatenate(_grams(names, codes, ends, order))
-                    found, n = np.unique(grams[grams != 0], return_counts=True)
-                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["item", "n"])
-
-    partial = texts.mapInArrow(run, f"item {'binary' if order is None else 'bigint'}, n bigint")
-    return partial.groupBy("item").agg(F.sum("n").alias("n"))
-
-
-def learn(docs: DataFrame, text: str = "text", order: int = ORDER) -> LanguageModel:
-    """The model of all whole texts of ``docs``; missing texts are empty ones."""
-    texts = docs.select(F.col(text).cast("binary").alias("text"))
-    marks = F.col("item").isin(BEGIN, END)
-    words = store(_counted(texts, None), "words")
-    total = words.agg(
-        F.coalesce(F.sum(F.when(F.col("item") == END, F.col("n"))), F.lit(0)).alias("texts"),
-        F.coalesce(F.sum(F.when(~marks, F.col("n"))), F.lit(0)).alias("n"), F.count_if(~marks).alias("distinct")).first()
-    words = words.where(~marks).withColumnRenamed("item", "word")
-    top = words.where(F.octet_length("word") <= WORD_BYTES).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-
-    grams = store(_counted(texts, order), "word-runs")
-    leveled = grams.select("item", (F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1).cast("int").alias("level"))
-    items = leveled.agg(F.sum("level")).first()[0] or 0
-    n_slices = max(1, -(-items * ITEM_BITS // SLICE_BITS))
+                word, _, place = _hashed(batch.column(0)[a:b].to_pylist())
+                for n, grams in enumerate(_grams(word, place, order), 1):
+                    found, times = np.unique(grams[place >= n - 1], return_counts=True)
+                    size = pa.array(np.full(len(found), n, np.int32))
+                    yield pa.record_batch([pa.array(found.view(np.int64)), size, pa.array(times)], ["gram", "size", "n"])
+
+    partial = docs.select(F.col(text).cast("binary")).mapInArrow(count, "gram bigint, size int, n bigint")
+    grams = partial.groupBy("gram", "size").agg(F.sum("n").alias("n"))
+    grams = grams.withColumn("level", (F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1).cast("int"))
+    inner = (F.col("size") == 1) & ~F.col("gram").isin(BEGIN, END)
+    seen = Observation()
+    grams = store(grams.observe(
+        seen, F.sum("level").alias("items"), F.count_if(inner).alias("distinct"), F.sum(F.when(inner, F.col("n"))).alias("words"),
+        F.sum(F.when((F.col("size") == 1) & (F.col("gram") == END), F.col("n"))).alias("texts")), "word-runs")
+    total = {name: value or 0 for name, value in seen.get.items()}
+    n_slices = max(1, -(-total["items"] * ITEM_BITS // SLICE_BITS))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gram = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.record_batch([pa.array(_slice_of(gram, n_slices)), *batch.columns], ["slice", "item", "level"])
+            yield pa.record_batch([pa.array(_slice_of(gram, n_slices)), *batch.columns], ["slice", "gram", "level"])
 
     def build(group: pa.Table) -> pa.Table:
-        gram, top_level = group["item"].to_numpy().view(np.uint64), group["level"].to_numpy()
-        bits = np.zeros(SLICE_BITS, bool)
-        for k in range(1, top_level.max(initial=0) + 1):
-            for at in _positions(gram[top_level >= k], k):
-                bits[at] = True
-        packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"slice": group["slice"][:1], "bits": pa.array([packed], pa.binary())})
+        blocks = filter_slice(group["gram"].to_numpy().view(np.uint64), group["level"].to_numpy())
+        return pa.table({"slice": group["slice"][:1], "blocks": pa.array([blocks.tobytes()], pa.binary())})
 
-    sliced = leveled.mapInArrow(place, "slice bigint, item bigint, level int").groupBy("slice").applyInArrow(build, "slice bigint, bits binary")
-    return LanguageModel(total.n + total.texts, total.distinct + (total.texts > 0), total.texts, words,
-                         {bytes(r.word): r.n for r in top}, store(sliced, "word-filter"), n_slices, order)
-
-
-def levels(gram: np.ndarray, bits: np.ndarray, first: int, n_slices: int) -> np.ndarray:
-    """The level of every run, by the slices from ``first`` on; 0 for runs that are not stored or belong to another slice."""
-    at = _slice_of(gram, n_slices) - first
-    found = np.zeros(len(gram), np.uint8)
-    left = np.flatnonzero((at >= 0) & (at < len(bits)))
-    for k in range(1, LEVELS + 1):
-        held = np.ones(len(left), bool)
-        for place in _positions(gram[left], k):
-            held &= (bits[at[left], place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-        left = left[held]
-        if not len(left):
-            break
-        found[left] = k
-    return found
+    placed = grams.select("gram", "level").mapInArrow(place, "slice bigint, gram bigint, level int")
+    built = placed.groupBy("slice").applyInArrow(build, "slice bigint, blocks binary")
+    words = grams.where(inner).select(F.col("gram").alias("word"), "n")
+    return LanguageModel(total["words"] + total["texts"], total["distinct"] + (total["texts"] > 0), total["texts"], words,
+                         store(built, "word-filter"), n_slices, order)
 
 
 def _log_probability(found: np.ndarray, place: np.ndarray, model: LanguageModel) -> np.ndarray:
@@ -193,43 +200,39 @@ def _log_probability(found: np.ndarray, place: np.ndarray, model: LanguageModel)
     return np.where(place > 0, np.log10(p), 0.0)
 
 
-def _probe(rows: DataFrame, model: LanguageModel, bits, first: int, last: bool) -> DataFrame:
-    """Adds the levels that one piece of the filter knows; the last piece turns them into scores."""
-    n_slices, order, frequent = model.slices, model.order, model.frequent
-    bare = LanguageModel(model.tokens, model.distinct, model.texts, None, {}, None, n_slices, order)
-    known = rows.sparkSession.sparkContext.broadcast(frequent) if last else None
-    added = ("n_tokens bigint, n_known bigint, base double, score double, rare array<struct<word:binary,n:bigint>>" if last
+def _probe(rows: DataFrame, model: LanguageModel, blocks, first: int, known=None) -> DataFrame:
+    """Adds the levels that one piece of the filter holds; given the ``known`` words, scores the rows with them.
+
+    ``blocks`` and ``known`` are broadcasts; ``known`` is a sorted array of word
+    hashes and one of their counts.
+    """
+    model = replace(model, words=None, filter=None)  # what tasks need
+    added = ("n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>" if known
              else "text binary, levels binary")
     earlier = "levels" in rows.columns
 
-    def scores(part: pa.RecordBatch, names, codes, ends, found) -> pa.RecordBatch:
-        place = np.arange(len(codes)) - np.repeat(ends[:-1], np.diff(ends))
-        count = np.array([known.value.get(w, -1) for w in names], np.int64)
-        for k, w in enumerate(names):
-            if w == END:
-                count[k] = bare.texts
-        count = np.where(place > 0, count[codes], -2)
-        text_of = np.repeat(np.arange(len(part)), np.diff(ends))
-        rare, n = np.unique(text_of[count == -1] * len(names) + codes[count == -1], return_counts=True)
-        offsets = np.searchsorted(rare, np.arange(len(part) + 1) * len(names))
-        words = pa.StructArray.from_arrays([pa.array(names, pa.binary()).take(pa.array(rare % max(1, len(names)))), pa.array(n, pa.int64())], ["word", "n"])
+    def scores(part: pa.RecordBatch, word: np.ndarray, ends: np.ndarray, place: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        hashes, counts = known.value
+        at = np.minimum(np.searchsorted(hashes, word), len(hashes) - 1)
+        count = np.where(hashes[at] == word, counts[at], 0)
+        rare = (count == 0) & (place > 0)
+        upto = np.concatenate([[0], np.cumsum(rare)])[ends]
         return pa.record_batch([
             part.column(0), pa.array(np.diff(ends) - 1), pa.array(sums((count > 0).astype(np.int64), ends)),
-            pa.array(sums(np.log10(np.maximum(count, 0) + 1.0), ends)), pa.array(sums(_log_probability(found, place, bare), ends)),
-            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words),
+            pa.array(sums(np.log10(count + 1.0), ends)), pa.array(sums(_log_probability(found, place, model), ends)),
+            pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(word[rare].view(np.int64))),
         ], ["row", "n_tokens", "n_known", "base", "score", "rare"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
-                names, codes, ends = _sequences(part.column(1).to_pylist())
-                gram, back = np.unique(np.concatenate(_grams(names, codes, ends, order)), return_inverse=True)
-                found = levels(gram, bits.value, first, n_slices)[back].reshape(order, len(codes))
+                word, ends, place = _hashed(part.column(1).to_pylist())
+                found = np.stack([levels(g, blocks.value, first, model.slices) for g in _grams(word, place, model.order)])
                 if earlier:
-                    found += np.concatenate([np.frombuffer(x, np.uint8).reshape(order, -1) for x in part.column(2).to_pylist()], 1)
-                if last:
-                    yield scores(part, names, codes, ends, found)
+                    found += np.concatenate([np.frombuffer(x, np.uint8).reshape(model.order, -1) for x in part.column(2).to_pylist()], 1)
+                if known:
+                    yield scores(part, word, ends, place, found)
                 else:
                     held = [found[:, i:j].tobytes() for i, j in zip(ends, ends[1:])]
                     yield pa.record_batch([part.column(0), part.column(1), pa.array(held, pa.binary())], ["row", "text", "levels"])
@@ -237,6 +240,14 @@ def _probe(rows: DataFrame, model: LanguageModel, bits, first: int, last: bool)
     return rows.mapInArrow(run, T.StructType([rows.schema["row"], *T.StructType.fromDDL(added).fields]))
 
 
+def _frequent(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the most frequent words and of the end mark, sorted, with their counts; the begin mark counts nothing."""
+    top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    hashes = np.array([BEGIN, END, *(r.word % 2**64 for r in top)], np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], np.array([0, model.texts, *(r.n for r in top)], np.int64)[order]
+
+
 def score(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """The columns ``keep``, n_tokens, n_known, base_score and score of every row.
 
@@ -245,24 +256,24 @@ def score(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_i
     single-word counts with one added, score those of the n-gram model.  A
     missing text is an empty one.  Repeated rows are scored each for itself.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     rows = docs.select(F.struct(*keep).alias("row"), F.col(text).cast("binary").alias("text"))
-    per_piece = PIECE_BYTES * 8 // SLICE_BITS
+    per_slice, per_piece = SLICE_BITS // 64, PIECE_BYTES * 8 // SLICE_BITS
+    known = context.broadcast(_frequent(model))
     for first in range(0, model.slices, per_piece):
         end = min(model.slices, first + per_piece)
-        held = np.zeros((end - first, SLICE_BITS // 8), np.uint8)
-        for r in model.filter.where(F.col("slice").between(first, end - 1)).toLocalIterator():  # PIECE_BYTES in all
-            held[r.slice - first] = np.frombuffer(r.bits, np.uint8)
-        bits = spark.sparkContext.broadcast(held)
-        found = _probe(rows, model, bits, first, end == model.slices)
-        if end == model.slices:
-            found = found.withColumn("id", F.monotonically_increasing_id())
-        rows = store(found, "scores" if end == model.slices else "levels")
-        bits.unpersist()
-    counts = F.coalesce(model.words["n"], F.lit(0))
-    rare = rows.select("id", F.inline("rare")).withColumnRenamed("n", "times").join(model.words, "word", "left")
-    rare = rare.groupBy("id").agg(F.sum(F.when(counts > 0, F.col("times"))).alias("more_known"),
-                                  F.sum(F.col("times") * F.log10(counts + 1.0)).alias("more_base"))
+        held = np.zeros((end - first, per_slice), np.uint64)  # PIECE_BYTES at most
+        for r in model.filter.where(F.col("slice").between(first, end - 1)).toLocalIterator():
+            held[r.slice - first] = np.frombuffer(r.blocks, np.uint64)
+        blocks = context.broadcast(held.ravel())
+        if end < model.slices:
+            rows = store(_probe(rows, model, blocks, first), "levels")
+        else:
+            rows = store(_probe(rows, model, blocks, first, known).withColumn("id", F.monotonically_increasing_id()), "scores")
+        blocks.unpersist()
+    known.unpersist()
+    rare = rows.select("id", F.explode("rare").alias("word")).join(model.words, "word")
+    rare = rare.groupBy("id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_base"))
     total = float(model.tokens + model.distinct + 1)
     return rows.join(rare, "id", "left").select(
         "row.*", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

@@ -115,16 +115,12 @@ def test_counts_come_back_from_the_filter():
     grams = rng.integers(1, 2**63, 4000, dtype=np.uint64)
     counts = rng.integers(1, 3000, 4000)
     level = np.searchsorted(language_model.thresholds(), counts, "right")
-    bits = np.zeros((2, language_model.SLICE_BITS), bool)
     where = language_model._slice_of(grams, 2)
-    for k in range(1, level.max() + 1):
-        for at in language_model._positions(grams[level >= k], k):
-            bits[where[level >= k], at] = True
-    packed = np.packbits(bits, axis=1, bitorder="little")
-    halves = [language_model.levels(grams, packed[k:k + 1], k, 2) for k in range(2)]
+    blocks = [language_model.filter_slice(grams[where == k], level[where == k]) for k in range(2)]
+    halves = [language_model.levels(grams, blocks[k], k, 2) for k in range(2)]
     found = halves[0] + halves[1]
     assert (found >= level).all() and (found == level).mean() > 0.99
-    assert (language_model.levels(rng.integers(1, 2**63, 4000, dtype=np.uint64), packed, 0, 2) == 0).mean() > 0.98
+    assert (language_model.levels(rng.integers(1, 2**63, 4000, dtype=np.uint64), np.concatenate(blocks), 0, 2) == 0).mean() > 0.98
     assert (np.abs(language_model.estimates()[level] / counts - 1) < 0.5).all()
 
 
