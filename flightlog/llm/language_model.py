@@ -4,8 +4,9 @@ Counts of words and word runs are kept on a logarithmic scale: a run seen n
 times has a level near log n.  The filter stores the run once for each level up
 to its own, so its level is found by asking for 1, 2, 3... until one is missing.
 
-Words and runs are known by 64-bit hashes, never as text.  Among ten million
-words, two share a hash with a chance of three in a million.
+Words and runs are known by 64-bit hashes, never as text; those of single words
+are odd.  Among ten million words, two share a hash with a chance of six in a
+million.
 
 The filter grows with the corpus.  It is built as slices of fixed size, each by
 one task, and broadcast in pieces of at most ``PIECE_BYTES``: the texts are read
@@ -39,9 +40,10 @@ SLICE_BITS = 1 << 20
 ITEM_BITS = 12  # filter bits for each stored level
 HASHES = 4  # bits that a stored level sets, all in one 64-bit block
 PIECE_BYTES = 128 << 20  # filter broadcast at once
-FREQUENT = 50_000  # words whose exact counts are broadcast
+FREQUENT = 500_000  # words whose exact counts are broadcast
 LEVELS = 100  # a count of 2**58
-BEGIN, END = 1, 2  # stand for the ends of a text among the word hashes
+BEGIN, END = 1, 3  # stand for the ends of a text among the word hashes
+LEVEL_BITS = 127  # of a run's hash, left to its level while the filter is built
 LOWER = lower_ascii()
 
 
@@ -77,7 +79,7 @@ def _hashed(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     found[ends[1:] - 1] = END
     inner = place > 0
     inner[ends[1:] - 1] = False
-    found[inner] = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, int(inner.sum()))
+    found[inner] = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, int(inner.sum())) | np.uint64(1)
     return found, ends, place
 
 
@@ -86,7 +88,7 @@ def _grams(word: np.ndarray, place: np.ndarray, order: int) -> list[np.ndarray]:
     found = [word]
     for n in range(1, order):
         longer = np.zeros_like(word)
-        longer[1:] = _mix(found[-1][:-1], word[1:])
+        longer[1:] = _mix(found[-1][:-1], word[1:]) & ~np.uint64(1)
         longer[place < n] = 0
         found.append(longer)
     return found
@@ -94,13 +96,13 @@ def _grams(word: np.ndarray, place: np.ndarray, order: int) -> list[np.ndarray]:
 
 def _spots(gram: np.ndarray, level: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The 64-bit block of its slice that holds a run's level, and the bits set there."""
-    h = _mix(gram, level)
+    h = _mix(gram & ~np.uint64(LEVEL_BITS), level)
     block = (h & np.uint64(SLICE_BITS // 64 - 1)).astype(np.int64)
     return block, [h >> np.uint64(58 - 6 * k) & np.uint64(63) for k in range(HASHES)]
 
 
 def _slice_of(gram: np.ndarray, n_slices: int) -> np.ndarray:
-    return (_mix(gram, 0) % np.uint64(n_slices)).astype(np.int64)
+    return (gram >> np.uint64(32)).astype(np.int64) % n_slices
 
 
 def filter_slice(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -153,33 +155,29 @@ def learn(docs: DataFrame, text: str = "text", order: int = ORDER) -> LanguageMo
         for batch in batches:
             for a, b in slices(batch.column(0)):
                 word, _, place = _hashed(batch.column(0)[a:b].to_pylist())
-                for n, grams in enumerate(_grams(word, place, order), 1):
-                    found, times = np.unique(grams[place >= n - 1], return_counts=True)
-                    size = pa.array(np.full(len(found), n, np.int32))
-                    yield pa.record_batch([pa.array(found.view(np.int64)), size, pa.array(times)], ["gram", "size", "n"])
+                for n, grams in enumerate(_grams(word, place, order)):
+                    found, times = np.unique(grams[place >= n], return_counts=True)
+                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(times)], ["gram", "n"])
 
-    partial = docs.select(F.col(text).cast("binary")).mapInArrow(count, "gram bigint, size int, n bigint")
-    grams = partial.groupBy("gram", "size").agg(F.sum("n").alias("n"))
+    partial = docs.select(F.col(text).cast("binary")).mapInArrow(count, "gram bigint, n bigint")
+    grams = partial.groupBy("gram").agg(F.sum("n").alias("n"))
     grams = grams.withColumn("level", (F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1).cast("int"))
-    inner = (F.col("size") == 1) & ~F.col("gram").isin(BEGIN, END)
+    inner = (F.col("gram").bitwiseAND(F.lit(1)) == 1) & ~F.col("gram").isin(BEGIN, END)
     seen = Observation()
     grams = store(grams.observe(
         seen, F.sum("level").alias("items"), F.count_if(inner).alias("distinct"), F.sum(F.when(inner, F.col("n"))).alias("words"),
-        F.sum(F.when((F.col("size") == 1) & (F.col("gram") == END), F.col("n"))).alias("texts")), "word-runs")
+        F.sum(F.when(F.col("gram") == END, F.col("n"))).alias("texts")), "word-runs")
     total = {name: value or 0 for name, value in seen.get.items()}
     n_slices = max(1, -(-total["items"] * ITEM_BITS // SLICE_BITS))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gram = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.record_batch([pa.array(_slice_of(gram, n_slices)), *batch.columns], ["slice", "gram", "level"])
-
-    def build(group: pa.Table) -> pa.Table:
-        blocks = filter_slice(group["gram"].to_numpy().view(np.uint64), group["level"].to_numpy())
-        return pa.table({"slice": group["slice"][:1], "blocks": pa.array([blocks.tobytes()], pa.binary())})
+    def build(key: tuple, group: pa.Table) -> pa.Table:
+        packed = group["packed"].to_numpy().view(np.uint64)
+        blocks = filter_slice(packed, packed & np.uint64(LEVEL_BITS))
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int64()), "blocks": pa.array([blocks.tobytes()], pa.binary())})
 
-    placed = grams.select("gram", "level").mapInArrow(place, "slice bigint, gram bigint, level int")
-    built = placed.groupBy("slice").applyInArrow(build, "slice bigint, blocks binary")
+    packed = F.col("gram").bitwiseAND(F.lit(~LEVEL_BITS)).bitwiseOR(F.col("level").cast("bigint"))  # half of what is shuffled
+    part = F.pmod(F.shiftrightunsigned("packed", 32), F.lit(n_slices)).alias("slice")
+    built = grams.select(packed.alias("packed")).groupBy(part).applyInArrow(build, "slice bigint, blocks binary")
     words = grams.where(inner).select(F.col("gram").alias("word"), "n")
     return LanguageModel(total["words"] + total["texts"], total["distinct"] + (total["texts"] > 0), total["texts"], words,
                          store(built, "word-filter"), n_slices, order)
@@ -242,10 +240,10 @@ def _probe(rows: DataFrame, model: LanguageModel, blocks, first: int, known=None
 
 def _frequent(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the most frequent words and of the end mark, sorted, with their counts; the begin mark counts nothing."""
-    top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    hashes = np.array([BEGIN, END, *(r.word % 2**64 for r in top)], np.uint64)
+    top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    hashes = np.concatenate([np.array([BEGIN, END], np.uint64), top["word"].to_numpy().view(np.uint64)])
     order = np.argsort(hashes)
-    return hashes[order], np.array([0, model.texts, *(r.n for r in top)], np.int64)[order]
+    return hashes[order], np.concatenate([[0, model.texts], top["n"].to_numpy()])[order]
 
 
 def score(docs: DataFrame, model: LanguageModel, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
