@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes accepted by the strict parsers.
-MINUTE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
-LOCATION = r"^([0-9]+) *, *([0-9]+)$"
-SIGNED_INTEGER = r"^-?[0-9]+$"
+# Shapes accepted by the strict parsers.  \z is the end of the text; $ would also match before a final line feed.
+MINUTE_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+LOCATION = r"^([0-9]+) *, *([0-9]+)\z"
+SIGNED_INTEGER = r"^-?[0-9]+\z"
 
 
 def minute_timestamp(text: Column) -> Column:
@@ -31,8 +31,8 @@ def integer_temperature(text: Column) -> Column:
 
 
 # Lenient forms used by the legacy (compatible) figures.
-LEGACY_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-LEGACY_DATE = r"^([0-9]{4})(-([0-9]{2})(-([0-9]{2})([T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?)?)?)?$"
+LEGACY_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+LEGACY_DATE = r"^([0-9]{4})(-([0-9]{2})(-([0-9]{2})([T ]([0-9]{2}):([0-9]{2})(:([0-9]{2}))?)?)?)?\z"
 
 
 def legacy_integer(text: Column, type_name: str = "int") -> Column:

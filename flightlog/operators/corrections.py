@@ -1,4 +1,4 @@
-"""Which units observatories really use, and restating published observations once units are corrected."""
+"""Which units observatories really use, and restating published observations after corrections and withdrawn batches."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from flightlog.functions import units
 from flightlog.functions.format import euclid
 from flightlog.functions.text import FIELD_TRIM
 from flightlog.operators import ingest
-from flightlog.operators.tables import write_partitioned
+from flightlog.operators.broadcast import bounded_broadcast
+from flightlog.operators.tables import replace_partitions, write_partitioned
 
 TEMPERATURES = [units.CELSIUS, units.FAHRENHEIT, units.KELVIN]
 DISTANCES = [units.KM, units.MILES, units.METER]
@@ -115,10 +116,27 @@ def restate(table: DataFrame, name: str, corrections: dict[str, tuple[str, str]]
     resolved = ingest.measure(
         rows.select("batch_id", "line_no", "ts", "observatory", "x", "y", F.col("reading").alias("t_int")).join(listed, "observatory"))
     restated = ingest.enrich(resolved, ingest.repair_means(resolved)).withColumn("reading", F.col("t_int"))
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        restated.select(*table.columns).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    replace_partitions(restated, name, "observatory")
+    return spark.table(name)
+
+
+def withdraw(name: str, batches: DataFrame, lookup) -> DataFrame:
+    """Take the relay batches listed in ``batches`` (batch_id) out of the published table ``name``.
+
+    The codes that lose rows get new repair means from the readings they keep;
+    the partitions of all others stay as they are.  Withdrawing a batch again
+    changes nothing.
+    """
+    spark = batches.sparkSession
+    table = spark.table(name)
+    gone = bounded_broadcast(batches.select("batch_id").distinct())
+    touched = [r.observatory for r in table.join(gone, "batch_id", "left_semi").select("observatory").distinct().collect()]
+    left = table.where(F.col("observatory").isin(touched)).join(gone, "batch_id", "left_anti")
+    emptied = set(touched) - {r.observatory for r in left.select("observatory").distinct().collect()}
+    readings = left.select("batch_id", "line_no", "ts", "observatory", "x", "y", F.col("reading").alias("t_int"))
+    resolved = ingest.measure(ingest.attach_units(readings, lookup))
+    replace_partitions(ingest.enrich(resolved, ingest.repair_means(resolved)).withColumn("reading", F.col("t_int")), name, "observatory")
+    for code in sorted(emptied):
+        value = code.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (observatory = '{value}')")
     return spark.table(name)

@@ -1,91 +1,23 @@
-"""Neighbours in a global order, computed without a single-task window.
+"""Neighbours and positions in a global order, computed without a single-task window.
 
 A window ordered over a whole table runs in one task.  Instead the rows are
 range-partitioned on the ordering key (Spark samples the key to balance the
-partitions, so a hot minute or code is split like any other range), sorted
-within each partition, and scanned by a vectorised function that attaches each
-row's predecessor and successor inside its partition.  The few rows at
-partition edges take their neighbour from a summary with one row per
-partition, which is broadcast; its size is bounded by the partition count.
+partitions, so a hot minute or code is split like any other range), and windows
+run inside each partition.  The rows at partition edges take their neighbour
+from a summary with one row per partition, which is broadcast; its size is
+bounded by the partition count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flightlog.session import checkpoint_root
 
 PID = "_pid"
 
 
-def _neighbour_fields(schema: T.StructType, names: list[str], prefix: str) -> list[T.StructField]:
-    return [T.StructField(prefix + n, schema[n].dataType, True) for n in names]
-
-
-def _scan_partition(keys: list[str], groups: list[str], carried: list[str], integral: set[str]):
-    """Per-partition scan adding prev_* and next_* of ``carried`` within each group.
-
-    ``carried`` already holds the group columns.
-    """
-
-    def same_group(a: pd.DataFrame, b: pd.DataFrame) -> pd.Series:
-        if not groups:
-            return pd.Series(True, index=a.index)
-        eq = pd.Series(True, index=a.index)
-        for g in groups:
-            eq &= pd.Series(a[g].values == b[g].values, index=a.index).fillna(False).astype(bool)
-        return eq
-
-    def finish(cur: pd.DataFrame, before: pd.DataFrame | None, after: pd.DataFrame | None) -> pd.DataFrame:
-        # predecessor: shift down, first row from the previous batch's last row
-        prev = cur[carried].shift(1)
-        if before is not None:
-            prev.iloc[0] = before.iloc[-1][carried]
-        nxt = cur[carried].shift(-1)
-        if after is not None:
-            nxt.iloc[-1] = after.iloc[0][carried]
-        has_prev = prev[groups[0]].notna() if groups else prev.index.to_series() >= 0
-        if before is None:
-            has_prev.iloc[0] = False
-        has_next = nxt[groups[0]].notna() if groups else nxt.index.to_series() >= 0
-        if after is None:
-            has_next.iloc[-1] = False
-        has_prev &= same_group(cur, prev)
-        has_next &= same_group(cur, nxt)
-        out = cur.copy()
-        for c in carried:
-            p, n = prev[c].where(has_prev, None), nxt[c].where(has_next, None)
-            if c in integral:
-                p, n = p.astype("Int64"), n.astype("Int64")
-            out["prev_" + c] = p
-            out["next_" + c] = n
-        out["_edge_prev"] = ~has_prev & (before is None) & (pd.Series(range(len(cur)), index=cur.index) == 0)
-        out["_edge_next"] = ~has_next & (after is None) & (pd.Series(range(len(cur)), index=cur.index) == len(cur) - 1)
-        return out
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = None
-        pending = None
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            # nullable integers: a shift would turn plain ones into floats and lose digits
-            batch = batch.reset_index(drop=True).astype({c: "Int64" for c in integral})
-            if pending is not None:
-                yield finish(pending, before, batch)
-                before = pending
-            pending = batch
-        if pending is not None:
-            yield finish(pending, before, None)
-
-    return scan
-
-
 def with_neighbours(df: DataFrame, order: list[str], carried: list[str], groups: list[str] | None = None,
                     partitions: int | None = None) -> DataFrame:
     """Attach prev_<c> and next_<c> for every ``c`` in ``carried``.
@@ -96,65 +28,31 @@ def with_neighbours(df: DataFrame, order: list[str], carried: list[str], groups:
     """
     groups = list(groups or [])
     keys = groups + order
-    carried = list(dict.fromkeys(groups + [c for c in carried]))
+    carried = list(dict.fromkeys(groups + carried))
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = list(dict.fromkeys(keys + carried + [c for c in df.columns]))
-    # Times cross the vectorised scan as whole microseconds: its own time type
-    # covers only the years 1677 to 2262.
-    times = {f.name for f in df.schema if isinstance(f.dataType, T.TimestampNTZType)}
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    df = df.select(*[F.timestamp_diff("MICROSECOND", epoch, F.col(c)).alias(c) if c in times else F.col(c) for c in df.columns])
-    # Materialise the range-partitioned, sorted rows once in the shared
-    # checkpoint folder: the row scan and the edge summary must see the same
-    # partitions, and the checkpoint also cuts the lineage for retries.
+    # Written once to the shared checkpoint folder: the rows and the edge
+    # summary must see the same partitions, and retries start from there.
     checkpoint_root(spark)
-    ranged = (
-        df.select(*cols)
-        .repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
-        .withColumn(PID, F.spark_partition_id())
-    )
-    schema = ranged.schema
-    out_schema = T.StructType(
-        list(schema.fields)
-        + _neighbour_fields(schema, carried, "prev_")
-        + _neighbour_fields(schema, carried, "next_")
-        + [T.StructField("_edge_prev", T.BooleanType()), T.StructField("_edge_next", T.BooleanType())]
-    )
-    integral = {f.name for f in schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType))}
-    scanned = ranged.mapInPandas(_scan_partition(keys, groups, carried, integral), out_schema)
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).checkpoint(eager=True).withColumn(PID, F.spark_partition_id())
+    row, place = F.struct(*carried), F.struct(*keys)
+    inside = Window.partitionBy(PID).orderBy(*keys)
+    beside = ranged.select("*", F.lag(row).over(inside).alias("_prev"), F.lead(row).over(inside).alias("_next"))
 
-    # One row per non-empty partition: its first and last row; then the
-    # previous partition's last row and the next partition's first row.
-    edge = F.struct(*[F.col(c) for c in keys + [c for c in carried if c not in keys]])
-    summary = ranged.groupBy(PID).agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
+    # One row per non-empty partition: the last row before it and the first after it.
     along = Window.orderBy(PID)
-    summary = summary.select(
-        PID,
-        F.lag("_last").over(along).alias("_before"),
-        F.lead("_first").over(along).alias("_after"),
-    )
-    joined = scanned.join(F.broadcast(summary), PID, "left")
+    edges = ranged.groupBy(PID).agg(F.min_by(row, place).alias("_first"), F.max_by(row, place).alias("_last"))
+    edges = edges.select(PID, F.lag("_last").over(along).alias("_before"), F.lead("_first").over(along).alias("_after"))
+    found = beside.join(F.broadcast(edges), PID).withColumns(
+        {"_prev": F.coalesce("_prev", "_before"), "_next": F.coalesce("_next", "_after")})
 
-    def same(side: str):
-        cond = F.col(side).isNotNull()
+    def neighbour(side: str) -> list[Column]:
+        same = F.lit(True)
         for g in groups:
-            cond = cond & (F.col(f"{side}.{g}") == F.col(g))
-        return cond
+            same = same & (F.col(f"_{side}.{g}") == F.col(g))
+        return [F.when(same, F.col(f"_{side}.{c}")).alias(f"{side}_{c}") for c in carried]
 
-    fixed = []
-    for c in carried:
-        fixed.append(
-            F.when(F.col("_edge_prev") & same("_before"), F.col(f"_before.{c}")).otherwise(F.col("prev_" + c)).alias("prev_" + c)
-        )
-        fixed.append(
-            F.when(F.col("_edge_next") & same("_after"), F.col(f"_after.{c}")).otherwise(F.col("next_" + c)).alias("next_" + c)
-        )
-    found = joined.select(*cols, *fixed)
-    timed = times | {side + c for side in ("prev_", "next_") for c in times}
-    return found.select(*[F.timestamp_add("MICROSECOND", F.col(c), epoch).alias(c) if c in timed else F.col(c) for c in found.columns])
+    return found.select(*df.columns, *neighbour("prev"), *neighbour("next"))
 
 
 def global_position(df: DataFrame, order: list, name: str = "position", partitions: int | None = None) -> DataFrame:

@@ -35,3 +35,24 @@ def relay_contact_sessions(obs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("observatory", "session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.sum("n").cast("bigint").alias("observations")
     ).drop("session")
+
+
+def overlapping_relay_coverage(sessions: DataFrame, cell_hours: int = 6) -> DataFrame:
+    """Every two sessions of different codes that share an instant, with the time that they share.
+
+    Sessions meet in the cells of time that they reach into.  A pair may meet in
+    several and is reported by the one in which its overlap begins.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+
+    def cell(ts):
+        return F.floor(F.timestamp_diff("SECOND", epoch, ts) / (3600 * cell_hours))
+
+    reach = F.explode(F.sequence(cell(F.col("session_start")), cell(F.col("session_end")))).alias("cell")
+    cells = sessions.select("observatory", "session_start", "session_end", reach)
+    a, b = (cells.select("cell", F.col("observatory").alias(f"observatory_{s}"), F.col("session_start").alias(f"{s}_start"),
+                         F.col("session_end").alias(f"{s}_end")) for s in "ab")
+    start, end = F.greatest("a_start", "b_start"), F.least("a_end", "b_end")
+    met = a.join(b, "cell").where((F.col("observatory_a") < F.col("observatory_b")) & (start <= end) & (F.col("cell") == cell(start)))
+    return met.select("observatory_a", "a_start", "observatory_b", "b_start", start.alias("overlap_start"), end.alias("overlap_end"),
+                      F.timestamp_diff("MINUTE", start, end).cast("bigint").alias("minutes"))

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlog.operators import compat, corrections as unit_corrections, delivery, ingest, path, quality, record, report, sessions, summaries
+from flightlog.operators import agreement, area, compat, corrections as unit_corrections, delivery, ingest, path, quality, ranges, record, report, sessions, smoothing, summaries
 from flightlog.operators import stats as figures
+from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.session import scratch_path, use_utc
 from flightlog.sources import tables
-from flightlog.operators.tables import use_database
+from flightlog.operators.tables import new_table_name
 from flightlog.sources.stations import read_stations as _read_stations
 
 
@@ -109,10 +108,9 @@ def filter_observatory(spark: SparkSession, folder: str, code: str = "AU") -> Da
 
 
 def join_stations_inner(spark: SparkSession, folder: str) -> DataFrame:
-    """Observations inner-joined with the lookup on the exact code; unlisted codes drop out."""
+    """Observations inner-joined with every lookup row of the same code; unlisted codes drop out."""
     obs = _obs(spark, folder).select("batch_id", "line_no", "ts", "observatory", "x", "y", "temperature")
-    st = ingest.lookup_table(tables.observatories(spark, folder)).select(
-        "observatory", "temp_unit", "dist_unit", "station_x", "station_y")
+    st = bounded_broadcast(read_stations(spark, folder))
     return obs.join(st, "observatory").select(
         "batch_id", "line_no", "ts", "observatory", "x", "y", "temperature",
         "temp_unit", "dist_unit", F.col("station_x"), F.col("station_y"))
@@ -273,8 +271,7 @@ def restate_corrected_units(spark: SparkSession, folder: str, corrections: dict[
     miles.  ``table`` names the published table (default: one in a new database).
     """
     if table is None:
-        database = f"flightlog_{uuid.uuid4().hex[:10]}"
-        table = f"{use_database(spark, database, scratch_path(spark, database))}.observations"
+        table = new_table_name(spark, "observations")
     published = unit_corrections.publish(_enriched(spark, folder), table)
     if corrections is None:
         unlisted = published.select("observatory").join(
@@ -282,3 +279,57 @@ def restate_corrected_units(spark: SparkSession, folder: str, corrections: dict[
         most = figures.count_by_observatory(unlisted).orderBy(F.desc("observations"), "observatory").first()
         corrections = {} if most is None else {most["observatory"]: ("FAHRENHEIT", "MILES")}
     return unit_corrections.restate(published, table, corrections).select(*ingest.OBSERVATION_COLUMNS)
+
+
+def smoothed_flight_track(spark: SparkSession, folder: str, stiffness: float = smoothing.STIFFNESS) -> DataFrame:
+    """The most plausible position for every minute of the flight."""
+    return smoothing.smoothed_flight_track(_resolved(spark, folder), stiffness)
+
+
+def simplified_flight_track(spark: SparkSession, folder: str, bound: float = 5.0) -> DataFrame:
+    """The few points of the smoothed track that keep a map's line within ``bound`` km of it."""
+    return smoothing.simplified_flight_track(smoothed_flight_track(spark, folder), bound)
+
+
+def date_range_figures(spark: SparkSession, folder: str, dates: list | None = None, path: str | None = None) -> DataFrame:
+    """Figures of date ranges (default: every month and the whole flight) from daily summaries stored in ``path``."""
+    path = path or scratch_path(spark, "daily-figures")
+    ranges.summarize_days(_obs(spark, folder)).write.parquet(path)
+    return ranges.date_range_figures(spark.read.parquet(path), dates)
+
+
+def overlapping_relay_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """When two observatories were in contact with the balloon at once."""
+    return sessions.overlapping_relay_coverage(relay_contact_sessions(spark, folder))
+
+
+def observations_by_area(spark: SparkSession, folder: str, x_from: float | None = None, x_to: float | None = None,
+                         y_from: float | None = None, y_to: float | None = None, table: str | None = None) -> DataFrame:
+    """Publish the observations by area and read one rectangle (default: the square of 1,000 km with most rows)."""
+    published = area.publish_by_area(_obs(spark, folder), table or new_table_name(spark, "observations"))
+    asked = (x_from, x_to, y_from, y_to)
+    return area.in_rectangle(published, *(area.busiest_square(published) if None in asked else asked))
+
+
+def calibration_breaks(spark: SparkSession, folder: str, penalty: float = agreement.PENALTY) -> DataFrame:
+    """Days on which an observatory's temperatures shifted against all others."""
+    return agreement.calibration_breaks(_resolved(spark, folder), penalty)
+
+
+def observatory_trust(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each observatory's temperatures agree with the record that all form together."""
+    return agreement.observatory_trust(_resolved(spark, folder))
+
+
+def observatory_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """By how much each observatory's clock differs from UTC, judged by the positions it reports."""
+    return agreement.observatory_clock_offsets(_resolved(spark, folder))
+
+
+def withdraw_faulty_batches(spark: SparkSession, folder: str, batch_ids: list[int] | None = None, table: str | None = None) -> DataFrame:
+    """Publish the observations by observatory, then withdraw the batches ``batch_ids`` (default: those short of announced lines)."""
+    table = table or new_table_name(spark, "observations")
+    unit_corrections.publish(_enriched(spark, folder), table)
+    faulty = (batch_manifest_check(spark, folder).where("status = 'short'") if batch_ids is None
+              else spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint"))
+    return unit_corrections.withdraw(table, faulty, tables.observatories(spark, folder)).select(*ingest.OBSERVATION_COLUMNS)

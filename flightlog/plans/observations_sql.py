@@ -421,3 +421,21 @@ RESTATE_CORRECTED_UNITS_SQL = OBSERVATION_CTES.replace("FROM observatories", f""
     SELECT observatory, 'FAHRENHEIT', 'MILES', NULL FROM (
       {OBSERVATION_CTES} SELECT observatory FROM enriched WHERE NOT listed
       GROUP BY observatory ORDER BY count(*) DESC, observatory LIMIT 1))""") + "SELECT * FROM obs"
+
+# The observations of a log that never held the batches short of announced lines.
+WITHDRAW_FAULTY_BATCHES_SQL = OBSERVATION_CTES.replace("FROM balloon_log", """FROM balloon_log
+  WHERE batch_id NOT IN (
+    SELECT b.batch_id FROM relay_batches b JOIN balloon_log l ON l.batch_id = b.batch_id GROUP BY b.batch_id
+    HAVING count(*) = count(DISTINCT l.line_no) AND count(*) < any_value(b.declared_lines))""", 1) + "SELECT * FROM obs"
+
+OVERLAPPING_RELAY_COVERAGE_SQL = RELAY_CONTACT_SESSIONS_SQL.replace("WITH lines", "WITH sessions AS (WITH lines", 1) + """)
+SELECT a.observatory AS observatory_a, a.session_start AS a_start, b.observatory AS observatory_b, b.session_start AS b_start,
+  greatest(a.session_start, b.session_start) AS overlap_start, least(a.session_end, b.session_end) AS overlap_end,
+  datediff('minute', greatest(a.session_start, b.session_start), least(a.session_end, b.session_end)) AS minutes
+FROM sessions a JOIN sessions b
+  ON a.observatory < b.observatory AND a.session_start <= b.session_end AND b.session_start <= a.session_end"""
+
+# The rows in the square of 1,000 km that holds most of them.
+OBSERVATIONS_BY_AREA_SQL = OBSERVATION_CTES + """
+, square AS (SELECT floor(x_km / 1000) AS sx, floor(y_km / 1000) AS sy FROM obs GROUP BY 1, 2 ORDER BY count(*) DESC, 1, 2 LIMIT 1)
+SELECT obs.* FROM obs, square WHERE floor(x_km / 1000) = sx AND floor(y_km / 1000) = sy"""

@@ -9,12 +9,11 @@ from flightlog.functions.text import trim_field
 from flightlog.functions.units import canonical_dist_unit, canonical_temp_unit
 
 
-
 def _station_part(location, index: int):
     parts = F.split(location, ",", -1)
     a = trim_field(F.get(parts, 0))
     b = trim_field(F.get(parts, 1))
-    both = (F.size(parts) == 2) & a.rlike("^[0-9]+$") & b.rlike("^[0-9]+$")
+    both = (F.size(parts) == 2) & a.rlike(r"^[0-9]+\z") & b.rlike(r"^[0-9]+\z")
     value = (a if index == 1 else b).try_cast("bigint")
     other = (b if index == 1 else a).try_cast("bigint")
     return F.when(both & value.isNotNull() & other.isNotNull(), value)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlog.functions import units
 from flightlog.operators import compat, ingest, path, robust, sessions, stats
+from flightlog.plans import observations
 
 LOOKUP = [
     ("AU", "CELSIUS", "KM", "0,0"),
@@ -78,6 +79,21 @@ def test_dirty_lines_are_kept_rejected_or_blank(spark, lookup):
     assert kept.count() + len(rejects) + len(blank) == len(DIRTY)
 
 
+def test_fields_that_end_in_a_line_feed_are_invalid(spark, lookup):
+    lines = ["2021-06-01T13:00\n|3,4|20|AU", "2021-06-01T13:00|3,4\n|20|AU", "2021-06-01T13:00|3,4|20\n|AU"]
+    parsed = {r.line_no: r for r in ingest.parse_log(log_of(spark, lines)).collect()}
+    assert [parsed[n].reasons for n in sorted(parsed)] == [["bad_timestamp"], ["bad_location"], ["missing_temperature"]]
+
+
+def test_inner_join_keeps_every_lookup_row_of_a_code(spark, tmp_path):
+    log_of(spark, ["2021-06-01T13:00|3,4|20|AU", "2021-06-01T13:00|3,4|20|ZZ"]).write.parquet(str(tmp_path / "balloon_log.parquet"))
+    rows = [("AU", "Celsius", "km", "1,2"), (" au ", "Kelvin", "km", "3,4")]
+    spark.createDataFrame(rows, "observatory string, temp_unit string, dist_unit string, location string").write.parquet(
+        str(tmp_path / "observatories.parquet"))
+    got = observations.join_stations_inner(spark, str(tmp_path)).collect()
+    assert sorted((r.observatory, r.temp_unit, r.station_x) for r in got) == [("AU", "CELSIUS", 1), ("AU", "KELVIN", 3)]
+
+
 def test_repairs_use_the_mean_of_readings_needing_none(spark, lookup):
     kept = {r.line_no: r for r in ingest.observations(ingest.ingest(log_of(spark, DIRTY), lookup)).collect()}
     assert kept[3].repaired and kept[3].temperature == pytest.approx(40 / 3)

@@ -162,13 +162,14 @@ def test_partitioned_read_prunes_partitions(spark, small):
     assert "PartitionFilters: [isnotnull(key" in plan and "(key#" in plan
 
 
-def test_merge_is_idempotent(spark, small, tmp_path):
+def test_merge_is_idempotent(spark, small):
     rows = delivery.deliveries(tables.balloon_log(spark, small), tables.relay_batches(spark, small))
-    table = delivery.LineTable(spark, str(tmp_path / "lines"), span=3)
-    table.merge(rows)
-    once = rows_of_spark(table.read())
-    table.merge(rows)
-    assert diff(rows_of_spark(table.read()), once) is None
+    name = new_table_name(spark, "lines")
+    delivery.create_line_table(spark, name)
+    delivery.merge_lines(spark, name, rows, span=3)
+    once = rows_of_spark(spark.table(name))
+    delivery.merge_lines(spark, name, rows, span=3)
+    assert diff(rows_of_spark(spark.table(name)), once) is None
 
 
 def test_incremental_ingest_resumes_exactly(spark, small, tmp_path):
