@@ -102,7 +102,7 @@ def _spots(gram: np.ndarray, level: int) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _slice_of(gram: np.ndarray, n_slices: int) -> np.ndarray:
-    return (gram >> np.uint64(32)).astype(np.int64) % n_slices
+    return ((gram >> np.uint64(32)) * np.uint64(n_slices) >> np.uint64(32)).astype(np.int64)
 
 
 def filter_slice(gram: np.ndarray, level: np.ndarray) -> np.ndarray:
@@ -161,11 +161,11 @@ def learn(docs: DataFrame, text: str = "text", order: int = ORDER) -> LanguageMo
 
     partial = docs.select(F.col(text).cast("binary")).mapInArrow(count, "gram bigint, n bigint")
     grams = partial.groupBy("gram").agg(F.sum("n").alias("n"))
-    grams = grams.withColumn("level", (F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1).cast("int"))
+    level = (F.floor(F.log(BASE, F.col("n")) + 1e-9) + 1).cast("bigint")
     inner = (F.col("gram").bitwiseAND(F.lit(1)) == 1) & ~F.col("gram").isin(BEGIN, END)
     seen = Observation()
     grams = store(grams.observe(
-        seen, F.sum("level").alias("items"), F.count_if(inner).alias("distinct"), F.sum(F.when(inner, F.col("n"))).alias("words"),
+        seen, F.sum(level).alias("items"), F.count_if(inner).alias("distinct"), F.sum(F.when(inner, F.col("n"))).alias("words"),
         F.sum(F.when(F.col("gram") == END, F.col("n"))).alias("texts")), "word-runs")
     total = {name: value or 0 for name, value in seen.get.items()}
     n_slices = max(1, -(-total["items"] * ITEM_BITS // SLICE_BITS))
@@ -175,9 +175,10 @@ def learn(docs: DataFrame, text: str = "text", order: int = ORDER) -> LanguageMo
         blocks = filter_slice(packed, packed & np.uint64(LEVEL_BITS))
         return pa.table({"slice": pa.array([key[0].as_py()], pa.int64()), "blocks": pa.array([blocks.tobytes()], pa.binary())})
 
-    packed = F.col("gram").bitwiseAND(F.lit(~LEVEL_BITS)).bitwiseOR(F.col("level").cast("bigint"))  # half of what is shuffled
-    part = F.pmod(F.shiftrightunsigned("packed", 32), F.lit(n_slices)).alias("slice")
-    built = grams.select(packed.alias("packed")).groupBy(part).applyInArrow(build, "slice bigint, blocks binary")
+    packed = F.col("gram").bitwiseAND(F.lit(~LEVEL_BITS)).bitwiseOR(level)  # half of what is shuffled
+    part = F.shiftright(F.shiftrightunsigned("packed", 32) * F.lit(n_slices).cast("bigint"), 32).alias("slice")
+    ordered = grams.select(packed.alias("packed")).sortWithinPartitions("packed")  # neighbours are alike and shuffle as fewer bytes
+    built = ordered.groupBy(part).applyInArrow(build, "slice bigint, blocks binary")
     words = grams.where(inner).select(F.col("gram").alias("word"), "n")
     return LanguageModel(total["words"] + total["texts"], total["distinct"] + (total["texts"] > 0), total["texts"], words,
                          store(built, "word-filter"), n_slices, order)
