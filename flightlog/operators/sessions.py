@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlog.operators.ordered import with_neighbours
@@ -20,14 +20,15 @@ def silence_gaps(obs: DataFrame, threshold_minutes: int = 60) -> DataFrame:
     )
 
 
-def relay_contact_sessions(obs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def relay_contact_sessions(obs: DataFrame, gap_minutes: int = 30, count: Column | None = None) -> DataFrame:
     """Maximal runs of a code's observations with gaps of at most ``gap_minutes``.
 
     Copies and repeated minutes are collapsed first, so each code's window
     holds at most one row per distinct minute it reported (bounded by the
-    length of the flight, not by the number of lines).
+    length of the flight, not by the number of lines).  ``count`` is the aggregate
+    that counts observations, if rows are not one each.
     """
-    per_minute = obs.groupBy("observatory", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_minute = obs.groupBy("observatory", "ts").agg((F.count("*") if count is None else count).alias("n"))
     along = Window.partitionBy("observatory").orderBy("ts")
     gap = F.timestamp_diff("MINUTE", F.lag("ts").over(along), F.col("ts"))
     starts = per_minute.withColumn("start", F.when(gap.isNull() | (gap > gap_minutes), 1).otherwise(0))

@@ -78,3 +78,35 @@ SELECT date_trunc('hour', ts) AS hour, count(*) AS readings, avg(temperature_c)
 FROM tagged WHERE NOT late GROUP BY 1"""
 
 STREAM_LATE_ROWS_SQL = _HOURLY + "SELECT batch_id, line_no, ts, watermark FROM tagged WHERE late"
+
+# Valid rows that came before the watermark of their relay batch reached them.
+_TIMELY = _VALID + """
+, arrived AS (
+  SELECT v.observatory, v.ts, CASE WHEN b.batch_id IS NULL THEN 0 ELSE 1 END AS listed, b.received_at, b.batch_id AS unit_batch
+  FROM valid v LEFT JOIN relay_batches b ON v.batch_id = b.batch_id
+), marks AS (
+  SELECT listed, received_at, unit_batch,
+         max(m) OVER (ORDER BY listed, received_at, unit_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 24 HOUR AS watermark,
+         max(m) OVER (ORDER BY listed, received_at, unit_batch ROWS UNBOUNDED PRECEDING) - INTERVAL 24 HOUR AS left_mark
+  FROM (SELECT listed, received_at, unit_batch, max(ts) AS m FROM arrived GROUP BY ALL)
+), timely AS (
+  SELECT a.observatory, a.ts, count(*) AS n FROM arrived a JOIN marks k
+    ON a.listed = k.listed AND a.received_at IS NOT DISTINCT FROM k.received_at AND a.unit_batch IS NOT DISTINCT FROM k.unit_batch
+  WHERE k.watermark IS NULL OR a.ts > k.watermark GROUP BY ALL
+)
+"""
+
+STREAM_SILENCE_ALERTS_SQL = _TIMELY + """
+SELECT observatory, ts AS last_seen, ts + INTERVAL 24 HOUR AS due_at, min(left_mark) AS watermark
+FROM (SELECT *, lead(ts) OVER (PARTITION BY observatory ORDER BY ts) AS next FROM timely) s
+JOIN marks ON left_mark >= ts + INTERVAL 24 HOUR
+WHERE next IS NULL OR next > ts + INTERVAL 24 HOUR
+GROUP BY ALL"""
+
+STREAM_CONTACT_SESSIONS_SQL = _TIMELY + """
+SELECT observatory, min(ts) AS session_start, max(ts) AS session_end, sum(n)::BIGINT AS observations,
+       max(ts) + INTERVAL 30 MINUTE <= (SELECT max(left_mark) FROM marks) AS closed
+FROM (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY observatory ORDER BY ts) AS s
+      FROM (SELECT *, coalesce(ts > lag(ts) OVER (PARTITION BY observatory ORDER BY ts) + INTERVAL 30 MINUTE, TRUE) AS fresh FROM timely))
+GROUP BY observatory, s"""

@@ -32,24 +32,25 @@ def stream_validate_lines(spark: SparkSession, folder: str, root: str | None = N
     return spark.read.parquet(f"{root}/valid").select(*relay.VALID_COLUMNS)
 
 
-def _hourly(spark: SparkSession, folder: str, root: str | None) -> relay.HourlyTemperature:
+def _hourly(spark: SparkSession, folder: str, root: str | None) -> str:
     root = root or scratch_path(spark, "stream-hourly")
-    job = relay.HourlyTemperature(spark, tables.observatories(spark, folder), tables.relay_batches(spark, folder), root)
-    job.run(_stream(spark, folder), f"{root}/_checkpoint")
-    return job
+    relay.hourly_temperature(_stream(spark, folder), tables.observatories(spark, folder), tables.relay_batches(spark, folder), root)
+    return root
 
 
 def stream_hourly_temperature(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _hourly(spark, folder, root).hours()
+    """Hourly Celsius figures without late rows; hours still open are included."""
+    return relay.hours(spark, _hourly(spark, folder, root))
 
 
 def stream_late_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _hourly(spark, folder, root).late_rows()
+    """Rows that came after their hour was closed."""
+    return relay.late_rows(spark, _hourly(spark, folder, root))
 
 
 def stream_observatory_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "stream-counts")
-    relay.observatory_counts(_stream(spark, folder), tables.observatories(spark, folder), f"{root}/counts",
+    relay.observatory_counts(_stream(spark, folder, FILES_PER_TRIGGER), tables.observatories(spark, folder), f"{root}/counts",
                              f"{root}/_checkpoint")
     return spark.read.parquet(f"{root}/counts")
 
@@ -60,12 +61,15 @@ def stream_dedup_deliveries(spark: SparkSession, folder: str, root: str | None =
     return relay.first_deliveries(spark, root)
 
 
-def stream_contact_sessions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Contact sessions of each observatory, those still open included."""
+def stream_contact_sessions(spark: SparkSession, folder: str, root: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Contact sessions of each observatory without late rows; those still open are included."""
     root = root or scratch_path(spark, "stream-sessions")
-    relay.contact_sessions(_stream(spark, folder), tables.observatories(spark, folder), f"{root}/sessions",
-                           f"{root}/_checkpoint")
-    if not relay._exists(spark, f"{root}/sessions"):
-        return spark.createDataFrame([], "observatory string, session_start timestamp_ntz, session_end timestamp_ntz, observations bigint, closed boolean")
-    return spark.read.parquet(f"{root}/sessions").select(
-        "observatory", F.col("session_start").cast("timestamp_ntz").alias("session_start"), "session_end", "observations", "closed")
+    relay.contact_sessions(_stream(spark, folder), tables.relay_batches(spark, folder), root, gap_minutes)
+    return relay.sessions(spark, root, gap_minutes)
+
+
+def stream_silence_alerts(spark: SparkSession, folder: str, limit: int = 24, root: str | None = None) -> DataFrame:
+    """One alert for each time that an observatory was not heard from for more than ``limit`` hours."""
+    root = root or scratch_path(spark, "stream-silences")
+    relay.contact_sessions(_stream(spark, folder), tables.relay_batches(spark, folder), root, 60 * limit)
+    return relay.silence_alerts(spark, root, limit)

@@ -8,23 +8,28 @@ repeats rows.
 
 Relay semantics: relay batches arrive in order of received_at (ties by
 batch_id); rows of batches without a manifest row arrive first, as one
-batch.  Jobs whose result depends on arrival order (the hourly watermark and
-first-arrival deduplication) apply that order inside each micro-batch and
-carry their state from one micro-batch to the next in versioned state
-folders, so the result equals relay-batch-at-a-time processing as long as
-every relay batch arrives whole and micro-batches follow the arrival order.
+batch.  The watermark for a relay batch is the largest time in all earlier ones
+less a delay.  ``split_late`` applies it: it sets late rows aside and writes the
+others to a table.  A second stream over that table aggregates them by hour or
+session in Spark's own state, which what is closed leaves.  No row of that
+table is late for the second stream, as its watermark follows the same times.
+The result equals relay-batch-at-a-time processing as long as every relay batch
+arrives whole and micro-batches follow the arrival order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightlog.functions import units
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.operators.delivery import _exists, arrival_key, earliest_per_line
 from flightlog.operators.incremental import validated_rows
-from flightlog.operators.ingest import prepare_lookup
+from flightlog.operators.ingest import attach_units, kept_lines, parse_log, prepare_lookup
+from flightlog.operators.sessions import relay_contact_sessions
 from flightlog.sources.tables import spread
 
 LOG_SCHEMA = "batch_id bigint, line_no int, line string"
@@ -48,8 +53,9 @@ def _run(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _epochs(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What has been written to ``path`` so far, by epoch where it is written by epoch."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], f"{schema}, epoch int")
 
 
 # Validation ------------------------------------------------------------------
@@ -69,7 +75,11 @@ def validate_lines(stream: DataFrame, lookup: DataFrame, valid_path: str, quaran
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-# Hourly temperature with a relay-batch watermark -----------------------------
+# Late rows ---------------------------------------------------------------------
+
+LATE = "batch_id bigint, line_no int, ts timestamp_ntz, watermark timestamp_ntz"
+MARKS = ("unit struct<listed: int, received_at: timestamp, batch_id: bigint>, oldest timestamp_ntz, newest timestamp_ntz, "
+         "watermark timestamp_ntz, left timestamp_ntz")
 
 
 def _arrival_units(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -81,100 +91,154 @@ def _arrival_units(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return r.withColumn("unit", unit).drop("_listed", "received_at")
 
 
-def _celsius_rows(batch: DataFrame, lookup: DataFrame) -> DataFrame:
-    kept, _ = validated_rows(batch, lookup)
-    return kept.where(F.col("temperature").isNotNull()).select(
-        "batch_id", "line_no", "ts", units.to_celsius(F.col("temperature"), F.col("temp_unit")).alias("temperature_c"))
+def split_late(stream: DataFrame, batches: DataFrame, root: str, prepare: Callable[[DataFrame], DataFrame],
+               closes: Callable[[Column], Column], compact: Callable[[DataFrame], DataFrame], delay_hours: int) -> None:
+    """Write late rows to ``<root>/late`` and the others, through ``compact``, to ``<root>/timely``.
+
+    ``prepare`` turns log lines into rows with batch_id, line_no and ts.  A row
+    is late if ``closes(ts)`` is at or before the watermark for its relay batch.
+    ``<root>/marks`` keeps one row per relay batch: its oldest and newest time,
+    the watermark for it and the one that it left.
+    """
+    spark = batches.sparkSession
+    delay = F.make_interval(hours=F.lit(delay_hours))
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        rows = _arrival_units(prepare(spread(batch)), batches).persist()
+        before = _table(spark, f"{root}/marks", MARKS).where(F.col("epoch") < epoch).agg(F.max("newest")).first()[0]
+        before = F.lit(before).cast("timestamp_ntz")
+        spans = rows.groupBy("unit").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+        earlier = F.max("newest").over(Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1))
+        marks = spans.withColumn("earlier", F.greatest(earlier, before)).select(
+            "unit", "oldest", "newest", (F.col("earlier") - delay).alias("watermark"),
+            (F.greatest("earlier", "newest") - delay).alias("left"))
+        marks.write.mode("overwrite").parquet(f"{root}/marks/epoch={epoch}")
+        marks = spark.read.schema(MARKS).parquet(f"{root}/marks/epoch={epoch}").select("unit", "watermark")
+        tagged = rows.join(bounded_broadcast(marks), "unit")
+        late = F.coalesce(closes(F.col("ts")) <= F.col("watermark"), F.lit(False))
+        tagged.where(late).select("batch_id", "line_no", "ts", "watermark").write.mode("overwrite").parquet(f"{root}/late/epoch={epoch}")
+        compact(tagged.where(~late)).write.mode("overwrite").parquet(f"{root}/timely/epoch={epoch}")
+        rows.unpersist()
+
+    _run(stream.writeStream.foreachBatch(process), f"{root}/_split")
+
+
+def late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows set aside as late, with the watermark that excluded them."""
+    return _table(spark, f"{root}/late", LATE).select("batch_id", "line_no", "ts", "watermark")
+
+
+def _timely(spark: SparkSession, root: str, schema: str, delay_hours: int) -> DataFrame:
+    """The timely rows as a stream with their time as an instant in the UTC session zone, which watermarks need."""
+    rows = spark.readStream.schema(schema).parquet(f"{root}/timely")
+    return rows.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", f"{delay_hours} hours")
+
+
+def _append(closed: DataFrame, root: str, name: str) -> None:
+    """Write each row once, when the watermark closes it, to ``<root>/<name>``."""
+    _run(closed.writeStream.outputMode("append").format("parquet").option("path", f"{root}/{name}"), f"{root}/_{name}")
 
 
-class HourlyTemperature:
-    """Hourly Celsius aggregates closed by a watermark of one day.
+# Hourly temperature ------------------------------------------------------------
 
-    The watermark in force for a relay batch is the largest ts of all earlier
-    relay batches minus the delay; a row whose hour ends at or before it is
-    late and goes to the late-row sink.  After each micro-batch, hours ending
-    at or before the new watermark are final and emitted once.
+READINGS = "ts timestamp_ntz, temperature_c double"
+HOURS = "hour timestamp_ntz, readings bigint, mean_c double, min_c double, max_c double"
+
+
+def _hour_figures() -> list[Column]:
+    c = "temperature_c"
+    return [F.count("*").alias("readings"), F.avg(c).alias("mean_c"), F.min(c).alias("min_c"), F.max(c).alias("max_c")]
+
+
+def hourly_temperature(stream: DataFrame, lookup: DataFrame, batches: DataFrame, root: str,
+                       delay_hours: int = WATERMARK_DELAY_HOURS) -> None:
+    """Hourly Celsius figures in ``<root>/hours``, each written once when its hour is final.
+
+    A row is late if its hour ended at or before the watermark for its relay batch.
     """
+    lookup = prepare_lookup(lookup)
 
-    def __init__(self, spark: SparkSession, lookup: DataFrame, batches: DataFrame, root: str,
-                 delay_hours: int = WATERMARK_DELAY_HOURS):
-        self.spark, self.lookup, self.batches = spark, prepare_lookup(lookup), batches
-        self.root = root.rstrip("/")
-        self.delay = delay_hours
-
-    def _state_before(self, epoch: int):
-        states = _epochs(self.spark, f"{self.root}/state_meta")
-        if states is None:
-            return None, None
-        prev = states.where(F.col("epoch") < epoch).agg(F.max("epoch").alias("e")).first()["e"]
-        if prev is None:
-            return None, None
-        meta = states.where(F.col("epoch") == prev).first()["max_ts"]
-        open_hours = self.spark.read.parquet(f"{self.root}/state_open/epoch={prev}")
-        return meta, open_hours
-
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
-        prior_max, open_prev = self._state_before(epoch)
-        rows = _arrival_units(_celsius_rows(spread(batch), self.lookup), self.batches).persist()
-        per_unit = rows.groupBy("unit").agg(F.max("ts").alias("unit_max"))
-        earlier = F.max("unit_max").over(Window.orderBy("unit").rowsBetween(Window.unboundedPreceding, -1))
-        prior = F.lit(prior_max).cast("timestamp_ntz")
-        base = F.greatest(earlier, prior) if prior_max is not None else earlier
-        marks = bounded_broadcast(per_unit.select(
-            "unit", (base - F.make_interval(hours=F.lit(self.delay))).alias("watermark")))
-        hour = F.date_trunc("HOUR", F.col("ts"))
-        tagged = rows.join(marks, "unit").withColumn("hour", hour).withColumn(
-            "late", F.coalesce((F.col("hour") + F.make_interval(hours=F.lit(1))) <= F.col("watermark"), F.lit(False)))
-        tagged.where("late").select("batch_id", "line_no", "ts", "watermark").write.mode("overwrite").parquet(
-            f"{self.root}/late/epoch={epoch}")
-        fresh = tagged.where(~F.col("late")).groupBy("hour").agg(
-            F.count("*").alias("n"), F.sum("temperature_c").alias("s"),
-            F.min("temperature_c").alias("mn"), F.max("temperature_c").alias("mx"))
-        combined = fresh if open_prev is None else open_prev.unionByName(fresh)
-        combined = combined.groupBy("hour").agg(
-            F.sum("n").alias("n"), F.sum("s").alias("s"), F.min("mn").alias("mn"), F.max("mx").alias("mx"))
-        batch_max = rows.agg(F.max("ts")).first()[0]
-        candidates = [t for t in (prior_max, batch_max) if t is not None]
-        new_max = max(candidates) if candidates else None
-        staged = f"{self.root}/state_open/epoch={epoch}"
-        combined.write.mode("overwrite").parquet(staged)
-        combined = spark.read.parquet(staged)
-        if new_max is not None:
-            final = (F.col("hour") + F.make_interval(hours=F.lit(1))) <= (
-                F.lit(new_max).cast("timestamp_ntz") - F.make_interval(hours=F.lit(self.delay)))
-            combined.where(final).write.mode("overwrite").parquet(f"{self.root}/emitted/epoch={epoch}")
-            combined.where(~final).write.mode("overwrite").parquet(f"{self.root}/state_open/epoch={epoch}.next")
-            spark.read.parquet(f"{self.root}/state_open/epoch={epoch}.next").write.mode("overwrite").parquet(staged)
-        spark.createDataFrame([(new_max,)], "max_ts timestamp_ntz").write.mode("overwrite").parquet(
-            f"{self.root}/state_meta/epoch={epoch}")
-        rows.unpersist()
+    def readings(batch: DataFrame) -> DataFrame:
+        kept, _ = validated_rows(batch, lookup)
+        return kept.where(F.col("temperature").isNotNull()).select(
+            "batch_id", "line_no", "ts", units.to_celsius(F.col("temperature"), F.col("temp_unit")).alias("temperature_c"))
+
+    split_late(stream, batches, root, readings, lambda ts: F.date_trunc("HOUR", ts) + F.make_interval(hours=F.lit(1)),
+               lambda rows: rows.select("ts", "temperature_c"), delay_hours)
+    spark = batches.sparkSession
+    if _exists(spark, f"{root}/timely"):
+        hours = _timely(spark, root, READINGS, delay_hours).groupBy(F.window("event_time", "1 hour")).agg(*_hour_figures())
+        _append(hours.select(F.col("window.start").cast("timestamp_ntz").alias("hour"), "readings", "mean_c", "min_c", "max_c"), root, "hours")
+
+
+def hours(spark: SparkSession, root: str) -> DataFrame:
+    """Final hours, and those still open as they stand now."""
+    final = _table(spark, f"{root}/hours", HOURS).select("hour", "readings", "mean_c", "min_c", "max_c")
+    rows = _table(spark, f"{root}/timely", READINGS)
+    last = final.agg(F.max("hour")).first()[0]  # hours close in order
+    if last is not None:
+        rows = rows.where(F.col("ts") >= F.lit(last) + F.make_interval(hours=F.lit(1)))
+    return final.unionByName(rows.groupBy(F.date_trunc("HOUR", F.col("ts")).alias("hour")).agg(*_hour_figures()))
 
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        _run(stream.writeStream.foreachBatch(self.process), checkpoint)
-
-    def hours(self) -> DataFrame:
-        """Emitted hours plus the hours still open: hour, readings, mean_c, min_c, max_c."""
-        parts = []
-        emitted = _epochs(self.spark, f"{self.root}/emitted")
-        if emitted is not None:
-            parts.append(emitted.drop("epoch"))
-        _, open_last = self._state_before(1 << 62)
-        if open_last is not None:
-            parts.append(open_last)
-        if not parts:
-            return self.spark.createDataFrame([], "hour timestamp_ntz, readings bigint, mean_c double, min_c double, max_c double")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.select("hour", F.col("n").cast("bigint").alias("readings"), (F.col("s") / F.col("n")).alias("mean_c"),
-                          F.col("mn").alias("min_c"), F.col("mx").alias("max_c"))
-
-    def late_rows(self) -> DataFrame:
-        late = _epochs(self.spark, f"{self.root}/late")
-        if late is None:
-            return self.spark.createDataFrame([], "batch_id bigint, line_no int, ts timestamp_ntz, watermark timestamp_ntz")
-        return late.select("batch_id", "line_no", "ts", "watermark")
+
+# Contact sessions and silences ---------------------------------------------------
+
+CONTACTS = "observatory string, ts timestamp_ntz, n bigint"
+SESSIONS = "observatory string, session_start timestamp_ntz, session_end timestamp_ntz, observations bigint"
+
+
+def contact_sessions(stream: DataFrame, batches: DataFrame, root: str, gap_minutes: int = 30,
+                     delay_hours: int = WATERMARK_DELAY_HOURS) -> None:
+    """Runs of each code's valid rows at most ``gap_minutes`` apart, in ``<root>/sessions``, each written once when it is closed.
+
+    A session is closed when the watermark reaches its last row's time plus the
+    gap.  A row at or before the watermark for its relay batch is late, so none
+    can reach a closed session.  Rows of one code and minute are counted before
+    they reach the session state.
+    """
+
+    def valid(batch: DataFrame) -> DataFrame:
+        return kept_lines(parse_log(batch)).select("batch_id", "line_no", "ts", "observatory")
+
+    split_late(stream, batches, root, valid, lambda ts: ts, lambda rows: rows.groupBy("observatory", "ts").agg(F.count("*").alias("n")),
+               delay_hours)
+    spark = batches.sparkSession
+    if _exists(spark, f"{root}/timely"):
+        sessions = _timely(spark, root, CONTACTS, delay_hours).groupBy(
+            "observatory", F.session_window("event_time", f"{gap_minutes} minutes")).agg(
+            F.max("ts").alias("session_end"), F.sum("n").alias("observations"))
+        _append(sessions.select("observatory", F.col("session_window.start").cast("timestamp_ntz").alias("session_start"),
+                                "session_end", "observations"), root, "sessions")
+
+
+def closed_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _table(spark, f"{root}/sessions", SESSIONS).select("observatory", "session_start", "session_end", "observations")
+
+
+def sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Closed sessions, and those still open as they stand now."""
+    closed = closed_sessions(spark, root)
+    ended = bounded_broadcast(closed.groupBy("observatory").agg(F.max("session_end").alias("ended")))
+    rows = _table(spark, f"{root}/timely", CONTACTS).select("observatory", "ts", "n")
+    rows = rows.join(ended, "observatory", "left").where(F.col("ended").isNull() | (F.col("ts") > F.col("ended")))
+    still = relay_contact_sessions(rows, gap_minutes, F.sum("n"))
+    return closed.withColumn("closed", F.lit(True)).unionByName(still.withColumn("closed", F.lit(False)))
+
+
+def silence_alerts(spark: SparkSession, root: str, limit_hours: int) -> DataFrame:
+    """One alert for each session that ``contact_sessions`` closed with a gap of ``limit_hours``.
+
+    watermark is the first one at or past due_at.  It is found among the steps
+    by which relay batches moved the watermark on, through the dates they cover.
+    """
+    due = F.col("session_end") + F.make_interval(hours=F.lit(limit_hours))
+    alerts = closed_sessions(spark, root).select("observatory", F.col("session_end").alias("last_seen"), due.alias("due_at"))
+    steps = _table(spark, f"{root}/marks", MARKS).where(F.col("watermark").isNull() | (F.col("left") > F.col("watermark")))
+    since = F.coalesce("watermark", F.least("oldest", "left"))
+    steps = steps.select("left", "watermark", F.explode(F.sequence(F.to_date(since), F.to_date("left"))).alias("day"))
+    reached = (F.col("due_at") <= F.col("left")) & (F.col("watermark").isNull() | (F.col("due_at") > F.col("watermark")))
+    return alerts.join(steps, (F.to_date("due_at") == F.col("day")) & reached).select(
+        "observatory", "last_seen", "due_at", F.col("left").alias("watermark"))
 
 
 # Running counts with built-in streaming deduplication ------------------------
@@ -182,8 +246,6 @@ class HourlyTemperature:
 
 def observatory_counts(stream: DataFrame, lookup: DataFrame, path: str, checkpoint: str) -> None:
     """Valid rows deduplicated on (batch_id, line_no), counted per code; the table is replaced each epoch."""
-    from flightlog.operators.ingest import attach_units, kept_lines, parse_log
-
     valid = attach_units(kept_lines(parse_log(stream)), lookup)
     counts = valid.dropDuplicates(["batch_id", "line_no"]).groupBy("observatory").agg(F.count("*").alias("observations"))
 
@@ -196,6 +258,9 @@ def observatory_counts(stream: DataFrame, lookup: DataFrame, path: str, checkpoi
 # First arrival of every original batch line ----------------------------------
 
 
+FIRSTS = "origin_batch_id bigint, line_no int, batch_id bigint, line string"
+
+
 def dedup_deliveries(stream: DataFrame, batches: DataFrame, root: str, checkpoint: str) -> None:
     """Keep the first arrival of each (origin_batch_id, line_no); later copies are dropped."""
     root = root.rstrip("/")
@@ -209,50 +274,12 @@ def dedup_deliveries(stream: DataFrame, batches: DataFrame, root: str, checkpoin
             F.coalesce(F.col("resend_of"), F.col("batch_id")).alias("origin_batch_id"), "line_no", "batch_id", "line",
             arrival_key(listed, F.col("received_at"), F.col("batch_id")).alias("arrival"))
         first = earliest_per_line(rows).drop("arrival")
-        seen = _epochs(spark, f"{root}/firsts")
-        if seen is not None:
-            seen = seen.where(F.col("epoch") < epoch).select("origin_batch_id", "line_no")
-            first = first.join(seen, ["origin_batch_id", "line_no"], "left_anti")
+        seen = _table(spark, f"{root}/firsts", FIRSTS).where(F.col("epoch") < epoch).select("origin_batch_id", "line_no")
+        first = first.join(seen, ["origin_batch_id", "line_no"], "left_anti")
         first.write.mode("overwrite").parquet(f"{root}/firsts/epoch={epoch}")
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def first_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    seen = _epochs(spark, f"{root.rstrip('/')}/firsts")
-    if seen is None:
-        return spark.createDataFrame([], "origin_batch_id bigint, line_no int, batch_id bigint, line string")
-    return seen.select("origin_batch_id", "line_no", "batch_id", "line")
-
-
-# Contact sessions with built-in session windows -------------------------------
-
-
-def contact_sessions(stream: DataFrame, lookup: DataFrame, path: str, checkpoint: str, gap_minutes: int = 30,
-                     delay_hours: int = WATERMARK_DELAY_HOURS) -> None:
-    """Session windows of each code's valid observations, kept as a table that every micro-batch replaces.
-
-    Sessions still open are in it too; ``closed`` says whether the largest
-    time seen so far, less the delay, is past the session's end and gap.  The
-    state holds one row per session, not per line.
-    """
-    from flightlog.operators.ingest import kept_lines, parse_log
-
-    # Event-time watermarks need instants: log times are UTC wall-clock
-    # values, read as instants in the UTC session zone.
-    valid = kept_lines(parse_log(stream)).select("observatory", "ts", F.col("ts").cast("timestamp").alias("event_time"))
-    sessions = (
-        valid.withWatermark("event_time", f"{delay_hours} hours")
-        .groupBy("observatory", F.session_window("event_time", f"{gap_minutes} minutes"))
-        .agg(F.count("*").alias("observations"), F.max("ts").alias("session_end"))
-        .select("observatory", F.col("session_window.start").cast("timestamp_ntz").alias("session_start"),
-                "session_end", "observations")
-    )
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        newest = batch.agg(F.max("session_end").alias("newest"))
-        until = F.col("session_end") + F.make_interval(hours=F.lit(delay_hours), mins=F.lit(gap_minutes))
-        table = batch.join(F.broadcast(newest)).withColumn("closed", until <= F.col("newest")).drop("newest")  # one row
-        table.write.mode("overwrite").parquet(path)
-
-    _run(sessions.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    return _table(spark, f"{root.rstrip('/')}/firsts", FIRSTS).select("origin_batch_id", "line_no", "batch_id", "line")

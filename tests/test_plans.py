@@ -1,6 +1,10 @@
 """Physical plan checks: no Python evaluation in ingest, broadcast lookups, pruned scans."""
 
+import re
+
+from flightlog.operators.incremental import group_lines, id_ranges
 from flightlog.plans import observations as obs_jobs
+from flightlog.sources import tables
 
 
 def plan_of(df) -> str:
@@ -23,3 +27,10 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_counts_aggregate_map_side(spark, small):
     plan = plan_of(obs_jobs.count_by_observatory(spark, small))
     assert "partial_count" in plan
+
+
+def test_a_commit_scans_by_ranges_of_batch_ids(spark, small):
+    assert id_ranges([7, 1, 2, 3, 900, 8], 3) == [(1, 3), (7, 8), (900, 900)]
+    assert id_ranges([5], 3) == [(5, 5)]
+    pushed = re.search(r"PushedFilters: \[.*?\]", plan_of(group_lines(tables.balloon_log(spark, small), [3, 4, 90]))).group()
+    assert "GreaterThanOrEqual(batch_id,3)" in pushed and "LessThanOrEqual(batch_id,90)" in pushed

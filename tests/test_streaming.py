@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightlog.operators.delivery import batch_arrival_order
-from flightlog.plans import batches_sql, observations, streams
+from flightlog.plans import batches_sql, streams
 from flightlog.sources import tables
 from flightlog.streaming import relay
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
@@ -34,16 +34,55 @@ def landing(spark, small, tmp_path_factory):
     return str(root)
 
 
-def test_hourly_stream_over_micro_batches(spark, small, landing, tmp_path):
-    stream = relay.read_log_stream(spark, landing, "wave*.parquet", max_files_per_trigger=1)
-    job = relay.HourlyTemperature(spark, tables.observatories(spark, small), tables.relay_batches(spark, small),
-                                  str(tmp_path / "hourly"))
-    job.run(stream, str(tmp_path / "hourly-ckpt"))
-    con = duck(small)
-    assert diff(rows_of_spark(job.hours()), rows_of_duck(con, batches_sql.STREAM_HOURLY_TEMPERATURE_SQL)) is None
-    assert diff(rows_of_spark(job.late_rows()), rows_of_duck(con, batches_sql.STREAM_LATE_ROWS_SQL)) is None
-    epochs = spark.read.parquet(str(tmp_path / "hourly" / "state_meta")).select("epoch").distinct().count()
-    assert epochs == 3
+def test_hourly_stream_over_micro_batches_and_restart(spark, small, landing, tmp_path):
+    root, con = str(tmp_path / "hourly"), duck(small)
+    for _ in range(2):
+        stream = relay.read_log_stream(spark, landing, "wave*.parquet", max_files_per_trigger=1)
+        relay.hourly_temperature(stream, tables.observatories(spark, small), tables.relay_batches(spark, small), root)
+        assert diff(rows_of_spark(relay.hours(spark, root)), rows_of_duck(con, batches_sql.STREAM_HOURLY_TEMPERATURE_SQL)) is None
+        assert diff(rows_of_spark(relay.late_rows(spark, root)), rows_of_duck(con, batches_sql.STREAM_LATE_ROWS_SQL)) is None
+    assert spark.read.parquet(f"{root}/marks").select("epoch").distinct().count() == 3
+    assert spark.read.parquet(f"{root}/hours").count() > 0
+
+
+@pytest.fixture
+def waves(spark, small, landing, tmp_path):
+    """Lands the waves of the log one after another and runs ``job`` on the landing folder after each."""
+
+    def run(job):
+        folder = tmp_path / "arriving"
+        folder.mkdir()
+        for k in range(3):
+            os.link(f"{landing}/wave{k}.parquet", folder / f"wave{k}.parquet")
+            job(relay.read_log_stream(spark, str(folder)), tables.relay_batches(spark, small))
+
+    return run
+
+
+def test_each_silence_raises_one_alert_across_restarts(spark, small, waves, tmp_path):
+    root, seen = str(tmp_path / "silences"), []
+
+    def job(stream, batches):
+        relay.contact_sessions(stream, batches, root, gap_minutes=24 * 60)
+        seen.append(set(rows_of_spark(relay.silence_alerts(spark, root, 24))))
+
+    waves(job)
+    assert seen[0] < seen[1] < seen[2]  # raised as they fall due, and never withdrawn
+    got = rows_of_spark(relay.silence_alerts(spark, root, 24))
+    assert diff(got, rows_of_duck(duck(small), batches_sql.STREAM_SILENCE_ALERTS_SQL)) is None
+
+
+def test_closed_sessions_never_change(spark, small, waves, tmp_path):
+    root, seen = str(tmp_path / "sessions"), []
+
+    def job(stream, batches):
+        relay.contact_sessions(stream, batches, root)
+        seen.append(set(rows_of_spark(relay.closed_sessions(spark, root))))
+
+    waves(job)
+    assert seen[0] < seen[1] < seen[2]
+    got = rows_of_spark(relay.sessions(spark, root))
+    assert diff(got, rows_of_duck(duck(small), batches_sql.STREAM_CONTACT_SESSIONS_SQL)) is None
 
 
 def test_first_deliveries_over_micro_batches_and_restart(spark, small, landing, tmp_path):
@@ -70,13 +109,7 @@ def test_streams_read_a_log_of_one_or_many_files(spark, small, tmp_path):
         df = spark.read.parquet(os.path.join(small, f"{name}.parquet"))
         (df.repartition(6) if name == "balloon_log" else df).write.parquet(str(tmp_path / f"{name}.parquet"))
     for job in (streams.stream_validate_lines, streams.stream_hourly_temperature, streams.stream_late_rows,
-                streams.stream_observatory_counts, streams.stream_dedup_deliveries, streams.stream_contact_sessions):
+                streams.stream_observatory_counts, streams.stream_dedup_deliveries, streams.stream_contact_sessions,
+                streams.stream_silence_alerts):
         one, many = rows_of_spark(job(spark, small)), rows_of_spark(job(spark, str(tmp_path)))
         assert one and diff(one, many) is None, job.__name__
-
-
-def test_streamed_sessions_equal_the_batch_sessions(spark, small):
-    got = streams.stream_contact_sessions(spark, small)
-    want = observations.relay_contact_sessions(spark, small)
-    assert got.where("not closed").count() > 0
-    assert got.agg(F.sum("observations")).first() == want.agg(F.sum("observations")).first()
