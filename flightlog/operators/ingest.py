@@ -213,15 +213,15 @@ def ingest(log: DataFrame, lookup: DataFrame, max_broadcast_rows: int = BROADCAS
     return enrich(resolved, means)
 
 
-def write_tables(log: DataFrame, lookup: DataFrame, folder: str) -> None:
-    """Write the kept observations to ``<folder>/observations`` and the rejected lines to ``<folder>/quarantine``.
+def write_tables(log: DataFrame, lookup: DataFrame, folder: str, kept: str = "observations", rejected: str = "quarantine") -> None:
+    """Write the kept observations and the rejected lines to the folders ``kept`` and ``rejected`` in ``folder``.
 
     The log is parsed once; the parsed lines wait on the executors' disks and
     are parsed again only where an executor is lost.
     """
     parsed = parse_log(log).persist(StorageLevel.DISK_ONLY)
-    observations(ingest(log, lookup, parsed=parsed)).write.parquet(f"{folder}/observations")
-    quarantine(parsed).write.parquet(f"{folder}/quarantine")
+    observations(ingest(log, lookup, parsed=parsed)).write.parquet(f"{folder}/{kept}")
+    quarantine(parsed).write.parquet(f"{folder}/{rejected}")
     parsed.unpersist()
 
 

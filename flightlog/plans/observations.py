@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlog.operators import agreement, area, compat, corrections as unit_corrections, delivery, ingest, path, quality, ranges, record, report, sessions, smoothing, summaries
+from flightlog.operators import agreement, area, compat, corrections as unit_corrections, delivery, ingest, path, quality, ranges, record, recovery, report, sessions, smoothing, summaries
 from flightlog.operators import stats as figures
 from flightlog.operators.broadcast import bounded_broadcast
-from flightlog.session import scratch_path, use_utc
+from flightlog.session import scratch_path, store, use_utc
 from flightlog.sources import tables
 from flightlog.operators.tables import new_table_name
 from flightlog.sources.stations import read_stations as _read_stations
@@ -245,6 +245,24 @@ def agreed_flight_record(spark: SparkSession, folder: str) -> DataFrame:
     return record.agreed_flight_record(ingest.resolve_observations(lines, tables.observatories(spark, folder)))
 
 
+def recover_quarantined_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the observation table with recovered lines and a quarantine of hopeless ones under ``output``; return the recovered.
+
+    The observation table is partitioned by ``recovered``.
+    """
+    use_utc(spark)
+    output = output or scratch_path(spark, "recovery")
+    lookup, batches = tables.observatories(spark, folder), tables.relay_batches(spark, folder)
+    ingest.write_tables(tables.balloon_log(spark, folder), lookup, output, "observations/recovered=false", "rejected")
+    kept, rejected = (spark.read.parquet(f"{output}/{part}") for part in ("observations/recovered=false", "rejected"))
+    track = store(agreed_flight_record(spark, folder).select("ts", "x_km", "y_km"), "agreed-track")
+    lines = store(recovery.recover(rejected, kept, batches, lookup, track), "recovered-lines")
+    lines.where("recovered").select(*ingest.OBSERVATION_COLUMNS, "filled").write.parquet(f"{output}/observations/recovered=true")
+    lines.where("not recovered").select(*rejected.columns).write.parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/observations/recovered=true").select(
+        "batch_id", "line_no", "ts", "observatory", "x_km", "y_km", "temperature_c", "filled")
+
+
 def monthly_temperature_map(spark: SparkSession, folder: str, cell_km: float = 1000.0) -> DataFrame:
     """Typical Celsius temperature per month in each square of the crossed area."""
     return record.monthly_temperature_map(_resolved(spark, folder), cell_km)

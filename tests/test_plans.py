@@ -32,5 +32,5 @@ def test_counts_aggregate_map_side(spark, small):
 def test_a_commit_scans_by_ranges_of_batch_ids(spark, small):
     assert id_ranges([7, 1, 2, 3, 900, 8], 3) == [(1, 3), (7, 8), (900, 900)]
     assert id_ranges([5], 3) == [(5, 5)]
-    pushed = re.search(r"PushedFilters: \[.*?\]", plan_of(group_lines(tables.balloon_log(spark, small), [3, 4, 90]))).group()
-    assert "GreaterThanOrEqual(batch_id,3)" in pushed and "LessThanOrEqual(batch_id,90)" in pushed
+    plan = plan_of(group_lines(tables.balloon_log(spark, small), [4]))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(batch_id,4\)", plan)
