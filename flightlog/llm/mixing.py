@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightlog.llm.tables import spare_name
 from flightlog.session import checkpoint_root, store
 
 WEIGHTS = (3, 1, 2)  # by source in code point order, repeating
@@ -102,13 +103,15 @@ def mix(docs: DataFrame, key: str = "doc_id", repeats: int = REPEATS, **options)
     """The mixed documents in their global order, with the columns of ``docs``.
 
     ``copies`` says which are taken; a document taken twice has two rows.  Rows
-    may share a ``key`` or lack one; ``options`` go to ``queue``.
+    may share a ``key`` or lack one, and columns may have any name; ``options``
+    go to ``queue``.
     """
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    taken = queue(rows, key, id="_row", repeats=repeats, **options).withColumn("copies", copies(repeats)).where("copies > 0")
-    due = taken.select("_row", "finish", "source_size", "target", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-    due = due.select("_row", (F.col("finish") + F.col("source_size") * F.col("copy") / F.col("target")).alias("_finish"))
-    mixed = rows.join(due, "_row")
+    row, done = spare_name(docs, "_row"), spare_name(docs, "_finish")
+    rows = store(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    taken = queue(rows, key, id=row, repeats=repeats, **options).withColumn("copies", copies(repeats)).where("copies > 0")
+    due = taken.select(row, "finish", "source_size", "target", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+    due = due.select(row, (F.col("finish") + F.col("source_size") * F.col("copy") / F.col("target")).alias(done))
+    mixed = rows.join(due, row)
     parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return mixed.repartitionByRange(parts, "_finish", key, "_row").sortWithinPartitions("_finish", key, "_row").select(
+    return mixed.repartitionByRange(parts, done, key, row).sortWithinPartitions(done, key, row).select(
         *[F.col(f"`{c}`") for c in docs.columns])

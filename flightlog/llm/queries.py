@@ -15,6 +15,7 @@ from flightlog.llm import (
     importance, language, language_model, mixing, quality_classifier, quality_rules, secret_scan, sharding, simhash, token_counts,
     top_k, vector_codes, word_bpe,
 )
+from flightlog.llm.tables import spare_name
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.session import scratch_path, store
 from flightlog.sources.tables import read_table
@@ -106,10 +107,12 @@ def document_shards(spark: SparkSession, folder: str, shards: int = SHARDS, path
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 8
     crc = F.crc32(F.coalesce(F.col("text"), F.lit("")))
     # Keys may be missing or repeated; the place in its file tells each row apart.
-    docs = read_table(spark, folder, "documents").select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
-    rows = store(docs.select("_row", "doc_id", size.alias("size"), crc.alias("text_crc32")), "sizes")
+    docs = read_table(spark, folder, "documents")
+    row = spare_name(docs, "_row")
+    docs = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(row))
+    rows = store(docs.select(row, "doc_id", size.alias("size"), crc.alias("text_crc32")), "sizes")
     mean = rows.agg(F.avg("size")).first()[0] or 1
-    written = sharding.write_shards(docs, sharding.assign_shards(rows, shards, id="_row"), path or scratch_path(spark, "shards"), "_row",
+    written = sharding.write_shards(docs, sharding.assign_shards(rows, shards, id=row), path or scratch_path(spark, "shards"), row,
                                     file_rows=max(1, int(SHARD_FILE_BYTES / mean)), keep_key=False)
     return written.select(
         "doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from flightlog.llm.tables import spare_name
 from flightlog.session import checkpoint_root
 
 
@@ -37,6 +38,8 @@ RULES = [
     SecretRule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
 ]
 
+FILTER_BITS = 1 << 26  # 8 MB on every executor, however many contents are new
+
 LEDGER = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
@@ -79,6 +82,21 @@ def find_spans(blobs: DataFrame, rules: list[SecretRule]) -> DataFrame:
     return spans.where("counts").select("blob", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
 
 
+def only_unseen(texts: DataFrame, pending: DataFrame) -> DataFrame:
+    """``texts`` (blob, text) without nearly all rows whose blob is not in ``pending``; no wanted row is lost.
+
+    A broadcast bitmap of fixed size has one bit for each hash of a wanted
+    content, so texts already scanned are dropped where they are read.  A known
+    text that shares its bit with a new one passes.
+    """
+    slot = F.pmod(F.xxhash64("blob"), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
+    page, bit = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    wanted = pending.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = texts.withColumn("page", page).join(F.broadcast(wanted), "page")
+    return met.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("blob", "text")
+
+
 def scan(versions: DataFrame, ledger: str, key: str = "doc_id", text: str = "text",
          rules: list[SecretRule] = RULES) -> DataFrame:
     """``key``, blob and spans (kind, start, end; by start, then in rule order) of every row.
@@ -98,7 +116,8 @@ def scan(versions: DataFrame, ledger: str, key: str = "doc_id", text: str = "tex
         .where(F.size("open") > 0).checkpoint(eager=True)
     )
     # Copies collapse where they are read, so a common content does not gather in one task.
-    contents = versions.groupBy(content_address(F.col(text)).alias("blob")).agg(F.first(text).alias("text"))
+    texts = only_unseen(versions.select(content_address(F.col(text)).alias("blob"), F.col(text).alias("text")), pending)
+    contents = texts.groupBy("blob").agg(F.first("text").alias("text"))
     blobs = contents.join(pending, "blob").select("blob", "text", F.col("open.kind").alias("kinds"))
     spans = find_spans(blobs, rules).groupBy("blob", "kind").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     rows = pending.select("blob", F.explode("open").alias("o")).select("blob", "o.kind", "o.version").join(spans, ["blob", "kind"], "left")
@@ -125,16 +144,17 @@ def redact(docs: DataFrame, found: Column, text: str = "text", rules: list[Secre
     """``docs`` with the secrets in ``text`` replaced by ``mark`` where ``found`` holds; names in front of them stay.
 
     Each rule cuts the text at its matches once, so the work stays in
-    proportion to the text however many secrets it holds.
+    proportion to the text however many secrets it holds.  Columns may have any name.
     """
-    docs = docs.withColumn("_found", F.coalesce(found, F.lit(False)))
+    flag, cut = spare_name(docs, "_found"), spare_name(docs, "_pieces")
+    docs = docs.withColumn(flag, F.coalesce(found, F.lit(False)))
     for r in rules:
         whole = F.regexp_extract_all(text, F.lit(r.pattern), F.lit(0))
         value = F.regexp_extract_all(text, F.lit(r.pattern), F.lit(r.value))
-        pieces = F.when(F.col("_found"), F.arrays_zip(F.split(text, r.pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value")))
-        docs = docs.withColumn("_pieces", pieces)
+        pieces = F.when(F.col(flag), F.arrays_zip(F.split(text, r.pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value")))
+        docs = docs.withColumn(cut, pieces)
         name = "substring(p.whole, 1, length(p.whole) - length(p.value))"
         rebuilt = F.expr(  # behind the last match there is only a gap
-            f"transform(_pieces, p -> concat(p.gap, if(length(p.value) >= {r.least}, concat({name}, '{mark}'), coalesce(p.whole, ''))))")
-        docs = docs.withColumn(text, F.when(F.col("_found"), F.array_join(rebuilt, "")).otherwise(F.col(text)))
-    return docs.drop("_found", "_pieces")
+            f"transform({cut}, p -> concat(p.gap, if(length(p.value) >= {r.least}, concat({name}, '{mark}'), coalesce(p.whole, ''))))")
+        docs = docs.withColumn(text, F.when(F.col(flag), F.array_join(rebuilt, "")).otherwise(F.col(text)))
+    return docs.drop(flag, cut)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from flightlog.llm.arrow import slices, with_columns
 from flightlog.llm.components import connected_components
+from flightlog.llm.tables import spare_name
 from flightlog.session import checkpoint_root, store
 
 SHINGLE = 3  # words
@@ -142,10 +143,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each near-duplicate group: that with the smallest ``key``, or any if none has one.
 
-    Rows may share a ``key`` or lack one; only their texts decide what belongs together.
+    Rows may share a ``key`` or lack one; only their texts decide what belongs
+    together.  Columns may have any name.
     """
-    rows = store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows, "_row", text).select("_row", "component_id").join(rows.select("_row", F.col(key).alias("key")), "_row")
-    first = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = spare_name(docs, "_row")
+    rows = store(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows, row, text).select(row, "component_id").join(rows.select(row, F.col(key).alias("key")), row)
+    first = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", row))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

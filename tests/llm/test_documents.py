@@ -171,6 +171,34 @@ def test_secrets_are_found_once_per_content(spark):
     assert not any(spans_by_hand(r.text) for r in clean)
 
 
+def test_later_scans_take_only_what_is_new(spark):
+    # Made-up texts with made-up passwords.
+    rng = np.random.default_rng(8)
+    rows = [(k, f"password={rng.bytes(6).hex()} " + rng.bytes(9_000).hex(" ")) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ledger = scratch_path(spark, "ledger")
+    first = secret_scan.scan(docs, ledger).collect()
+    again = secret_scan.scan(docs, ledger).collect()
+    assert sorted(first) == sorted(again) and secret_scan.read_ledger(spark, ledger).count() == 3 * len(rows)
+    wanted = docs.where("doc_id < 3").select(secret_scan.content_address(F.col("text")).alias("blob"))
+    texts = docs.select(secret_scan.content_address(F.col("text")).alias("blob"), "text")
+    assert {r.blob for r in wanted.collect()} == {r.blob for r in secret_scan.only_unseen(texts, wanted).collect()}
+    assert secret_scan.only_unseen(texts, wanted.limit(0)).count() == 0
+
+
+def test_a_raised_rule_version_scans_again_for_that_rule(spark):
+    docs = spark.createDataFrame([*enumerate(SECRETS)], "doc_id long, text string")
+    ledger = scratch_path(spark, "ledger")
+    secret_scan.scan(docs, ledger).count()
+    rules = [r if r.kind != "access" else secret_scan.SecretRule("access", 2, r"AKIA[A-Z]+", 0, 9) for r in secret_scan.RULES]
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.scan(docs, ledger, rules=rules).collect()}
+    start = SECRETS[4].index("AKIASHORT")
+    assert got.pop(4) == [("access", start, start + 9)]
+    assert got == {k: spans_by_hand(t) for k, t in enumerate(SECRETS) if k != 4}
+    versions = secret_scan.read_ledger(spark, ledger).groupBy("kind", "version").count().collect()
+    assert {tuple(r) for r in versions} == {(k, v, len({t or "" for t in SECRETS})) for k, v in (("assign", 1), ("access", 1), ("access", 2), ("hex", 1))}
+
+
 def test_secrets_of_missing_and_shared_keys(spark):
     rows = [(None, SECRETS[3]), (1, SECRETS[4]), (1, SECRETS[4]), (2, SECRETS[5]), (2, SECRETS[6]), (None, "clean")]
     found = secret_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), scratch_path(spark, "ledger"))

@@ -43,3 +43,14 @@ def test_missing_and_shared_ids_lose_no_document(spark, small):
     assert sorted((str(r.doc_id), r.text) for r in clean.collect()) == want
     mixed = [(str(r.doc_id), r.text) for r in corpus_pipeline.mix_sources(spark, clean, small).collect()]
     assert sorted(set(mixed)) == want and max(map(mixed.count, mixed)) <= 2
+
+
+def test_columns_of_any_name_pass_every_stage(spark, small):
+    # A made-up text with a made-up password.
+    text = " ".join(f"sun{'abcdefghij'[k % 10]}{'klmnopq'[k % 7]}" for k in range(60)) + ' password = "abc123-xyz"'
+    names = ["_row", "_finish", "_blob", "_secret", "_found", "_pieces", "key", "row", "blob", "size", "target", "copy", "fp", "page"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame([(1, text, "en", "web", len(text), *names)], schema)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small)
+        assert {tuple(r[n] for n in names) for r in docs.collect()} == {tuple(names)}
