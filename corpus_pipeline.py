@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flightlog.llm import mixing, quality_rules, secret_scan, simhash, word_bpe
 from flightlog.llm.queries import vocabulary
+from flightlog.llm.tables import spare_name
 from flightlog.session import scratch_path
 from flightlog.sources.tables import read_table
 
@@ -29,10 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with secrets replaced by a mark and n_chars brought up to date."""
     found = secret_scan.scan(docs, scratch_path(spark, "secret-ledger"))
-    flagged = found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.lit(True).alias("_secret")).distinct()
-    rows = secret_scan.redact(docs.join(flagged, secret_scan.content_address(F.col("text")) == F.col("_blob"), "left"), F.col("_secret"))
-    length = F.when(F.col("_secret"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return rows.withColumn("n_chars", length).select(*docs.columns)
+    blob = spare_name(docs, "_blob")  # also marks the rows with a secret
+    flagged = found.where(F.size("spans") > 0).select(F.col("blob").alias(blob)).distinct()
+    rows = docs.join(flagged, secret_scan.content_address(F.col("text")) == F.col(blob), "left")
+    length = F.when(F.col(blob).isNotNull(), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    rows = secret_scan.redact(rows, F.col(blob).isNotNull()).withColumn("n_chars", length)
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
