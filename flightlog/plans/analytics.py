@@ -47,7 +47,7 @@ def imputation_holdout_rmse(spark: SparkSession, folder: str, lowest: float = -1
 
 
 def temperature_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.temperature_anomaly_model(_obs(spark, folder))
+    return models.temperature_anomaly_model(_resolved(spark, folder))
 
 
 def trajectory_forecast(spark: SparkSession, folder: str) -> DataFrame:

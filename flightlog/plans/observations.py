@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlog.operators import agreement, area, compat, corrections as unit_corrections, delivery, ingest, path, quality, ranges, record, recovery, report, sessions, smoothing, summaries
+from flightlog.operators import agreement, area, compat, corrections as unit_corrections, delivery, generator, ingest, path, quality, ranges, record, recovery, report, sessions, smoothing, summaries
 from flightlog.operators import stats as figures
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.session import scratch_path, store, use_utc
@@ -351,3 +351,15 @@ def withdraw_faulty_batches(spark: SparkSession, folder: str, batch_ids: list[in
     faulty = (batch_manifest_check(spark, folder).where("status = 'short'") if batch_ids is None
               else spark.createDataFrame([(b,) for b in batch_ids], "batch_id bigint"))
     return unit_corrections.withdraw(table, faulty, tables.observatories(spark, folder)).select(*ingest.OBSERVATION_COLUMNS)
+
+
+def generate_test_log(spark: SparkSession, folder: str, lines: int | None = None, seed: int = 0, invalid_share: float = 0.05,
+                      disorder_share: float = 0.05, output: str | None = None) -> DataFrame:
+    """Write a made-up log like that of ``folder`` as text files to ``output``, and return its numbered lines.
+
+    It has as many lines as the real log unless ``lines`` says otherwise.
+    """
+    lines = tables.balloon_log(spark, folder).count() if lines is None else lines
+    made = generator.generate_log(_resolved(spark, folder), lines, seed, invalid_share, disorder_share)
+    made.select("line").write.text(output or scratch_path(spark, "test-log"))
+    return made
