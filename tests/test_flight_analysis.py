@@ -211,7 +211,7 @@ def one_edit_apart(a, b):
 
 
 def test_damaged_records_meet_all_sound_ones(spark, monkeypatch):
-    monkeypatch.setattr(matching, "MOST_CHARACTERS", 40)
+    monkeypatch.setattr(matching, "PIECES", 3)
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("ab😀"), n)) for n in rng.integers(0, 6, 150)] + ["x" * 3000, "x" * 3001, "x" * 3003]
     damaged = spark.createDataFrame([(k, 1, w) for k, w in enumerate(words[::3])], "batch_id long, line_no int, damaged string")
@@ -219,3 +219,8 @@ def test_damaged_records_meet_all_sound_ones(spark, monkeypatch):
     got = sorted(map(tuple, matching.within_one_edit(damaged, sound).collect()))
     assert got == sorted((k, 1, d, s) for k, d in enumerate(words[::3]) for s in set(words) if one_edit_apart(d, s))
     assert matching.within_one_edit(damaged.limit(0), sound).count() == 0
+
+
+def test_long_records_have_as_few_keys_as_short_ones(spark):
+    records = spark.createDataFrame([("x" * 50,), ("ab" * 2000,)], "sound string")
+    assert {r["count"] for r in matching._with_keys(records, "sound", (0,)).groupBy("sound").count().collect()} == {matching.PIECES}
