@@ -10,12 +10,13 @@ forecast is a least-squares line through the recent hourly track.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlog.functions.time import utc_seconds
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.operators.summaries import flight_track_hourly
+from flightlog.session import store
 
 ACCURACY = 10_000
 MIN_BIN_READINGS = 5
@@ -27,16 +28,25 @@ def _bins(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_hour", F.date_trunc("HOUR", "ts")).withColumn("_day", F.to_date("ts"))
 
 
-def fit_time_profile(train: DataFrame, target: str = "temperature_c") -> dict[str, DataFrame]:
-    """Quartiles of ``target`` per hour, per day and for the whole flight."""
-    t = _bins(train.where(F.col(target).isNotNull()))
-    q = F.percentile_approx(target, [0.25, 0.5, 0.75], ACCURACY)
+def _quantiles(rows: DataFrame, keys: list[str], value: str, points: list[float]) -> DataFrame:
+    """Per group: its rows as n, and as q the smallest values that each share in ``points`` of them does not exceed.
+
+    Equal values are counted first, so only distinct ones are sorted.
+    """
+    counts = rows.groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+    group = Window.partitionBy(*keys)
+    upto = counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_v"))).withColumn("_all", F.sum("_c").over(group))
+    return upto.groupBy(*keys).agg(
+        F.sum("_c").alias("n"), F.array(*[F.min(F.when(F.col("_upto") >= F.ceil(F.col("_all") * p), F.col("_v"))) for p in points]).alias("q"))
 
-    def level(*keys):
-        g = t.groupBy(*keys) if keys else t
-        return g.agg(F.count("*").alias("n"), q.alias("q"), F.min(target).alias("lo"), F.max(target).alias("hi"))
 
-    return {"hour": level("_hour"), "day": level("_day"), "flight": level()}
+def fit_time_profile(train: DataFrame, target: str = "temperature_c") -> dict[str, DataFrame]:
+    """Quartiles of ``target`` per hour, per day and for the whole flight, which also has its range."""
+    t = _bins(train.where(F.col(target).isNotNull()))
+    points = [0.25, 0.5, 0.75]
+    flight = t.agg(F.percentile_approx(target, points, ACCURACY).alias("q"), F.min(target).alias("lo"), F.max(target).alias("hi"))
+    flight = train.sparkSession.createDataFrame(flight.collect(), flight.schema)  # one row, computed once
+    return {"hour": _quantiles(t, ["_hour"], target, points), "day": _quantiles(t, ["_day"], target, points), "flight": flight}
 
 
 def apply_time_profile(rows: DataFrame, profile: dict[str, DataFrame]) -> DataFrame:
@@ -52,6 +62,11 @@ def apply_time_profile(rows: DataFrame, profile: dict[str, DataFrame]) -> DataFr
     return r.withColumn("expected_c", q[1]).withColumn("scale_c", spread).drop("_hour", "_day", "qh", "qd")
 
 
+def stored_readings(obs: DataFrame) -> DataFrame:
+    """The columns that the models read, written once: fitting takes several passes, and each would parse the log again."""
+    return store(obs.select("batch_id", "line_no", "ts", "observatory", "x_km", "y_km", "temperature_c", "repaired"), "readings")
+
+
 def training_rows(obs: DataFrame) -> DataFrame:
     return obs.where(~F.col("repaired") & F.col("temperature_c").isNotNull())
 
@@ -68,9 +83,9 @@ def predict_temperature(rows: DataFrame, train: DataFrame) -> DataFrame:
     Predictions stay within the range of the training readings.
     """
     profile = fit_time_profile(train)
-    differences = _squares(apply_time_profile(train, profile)).groupBy("_sx", "_sy").agg(
-        F.count("*").alias("_n"), F.percentile_approx(F.col("temperature_c") - F.col("expected_c"), 0.5, ACCURACY).alias("_d"))
-    squares = bounded_broadcast(differences.select("_sx", "_sy", (F.col("_d") * F.col("_n") / (F.col("_n") + SHRINK)).alias("_shift")))
+    apart = _squares(apply_time_profile(train, profile)).withColumn("_apart", F.col("temperature_c") - F.col("expected_c"))
+    differences = _quantiles(apart, ["_sx", "_sy"], "_apart", [0.5])
+    squares = bounded_broadcast(differences.select("_sx", "_sy", (F.col("q")[0] * F.col("n") / (F.col("n") + SHRINK)).alias("_shift")))
     placed = _squares(apply_time_profile(rows, profile)).join(squares, ["_sx", "_sy"], "left")
     flight = profile["flight"]
     predicted = F.col("expected_c") + F.coalesce("_shift", F.lit(0.0))
@@ -80,6 +95,7 @@ def predict_temperature(rows: DataFrame, train: DataFrame) -> DataFrame:
 
 def learned_temperature_imputation(obs: DataFrame) -> DataFrame:
     """For every row to repair, the temperature that its time and position predict."""
+    obs = stored_readings(obs)
     targets = obs.where(F.col("repaired")).select("batch_id", "line_no", "ts", "x_km", "y_km")
     return predict_temperature(targets, training_rows(obs)).select("batch_id", "line_no", "predicted_c")
 
@@ -91,17 +107,16 @@ def holdout_split(rows: DataFrame, fraction: float = 0.1, seed: int = 7) -> tupl
     return tagged.where(F.col("_u") >= fraction).drop("_u"), tagged.where(F.col("_u") < fraction).drop("_u")
 
 
-def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7, evaluate_where=None) -> DataFrame:
-    """RMSE and median absolute error on held-out readings of the learned model and of the per-code mean.
-
-    ``evaluate_where`` optionally restricts the held-out rows scored (for
-    example to physically plausible readings); training always uses all.
-    """
-    train, held = holdout_split(training_rows(obs), fraction, seed)
-    if evaluate_where is not None:
-        held = held.where(evaluate_where)
+def holdout_predictions(obs: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """Held-out readings: temperature_c, predicted_c of the learned model and code_mean, both learned from all other readings."""
+    train, held = holdout_split(training_rows(stored_readings(obs)), fraction, seed)
     code_mean = train.groupBy("observatory").agg(F.avg("temperature_c").alias("code_mean"))
     scored = predict_temperature(held, train).join(code_mean, "observatory", "left")
+    return store(scored.select("observatory", "ts", "temperature_c", "predicted_c", "code_mean"), "held-out")
+
+
+def holdout_errors(scored: DataFrame) -> DataFrame:
+    """RMSE and median absolute error of the learned model and of the per-code mean over ``holdout_predictions``."""
     model, mean = F.col("temperature_c") - F.col("predicted_c"), F.col("temperature_c") - F.col("code_mean")
     return scored.agg(
         F.sqrt(F.avg(model ** 2)).alias("model_rmse"),
@@ -112,8 +127,19 @@ def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7
     )
 
 
+def imputation_holdout_rmse(obs: DataFrame, fraction: float = 0.1, seed: int = 7, evaluate_where=None) -> DataFrame:
+    """``holdout_errors`` of a model trained on all but a ``fraction`` of the readings.
+
+    ``evaluate_where`` optionally restricts the held-out rows scored (for
+    example to physically plausible readings); training always uses all.
+    """
+    scored = holdout_predictions(obs, fraction, seed)
+    return holdout_errors(scored if evaluate_where is None else scored.where(evaluate_where))
+
+
 def temperature_anomaly_model(obs: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score every reading by its distance from the learned hourly profile, in robust spreads."""
+    obs = stored_readings(obs)
     profile = fit_time_profile(training_rows(obs))
     scored = apply_time_profile(obs.where(F.col("temperature_c").isNotNull()), profile)
     score = F.abs(F.col("temperature_c") - F.col("expected_c")) / F.greatest(F.col("scale_c"), F.lit(0.5))

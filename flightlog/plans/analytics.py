@@ -40,10 +40,10 @@ def learned_temperature_imputation(spark: SparkSession, folder: str) -> DataFram
 
 def imputation_holdout_rmse(spark: SparkSession, folder: str, lowest: float = -150.0, highest: float = 100.0) -> DataFrame:
     """Hold-out errors of the learned temperature model against per-code means: over all readings, and over plausible ones."""
-    obs = _resolved(spark, folder)
-    plausible = F.col("temperature_c").between(lowest, highest)
-    every = models.imputation_holdout_rmse(obs).withColumn("readings", F.lit("all"))
-    return every.unionByName(models.imputation_holdout_rmse(obs, evaluate_where=plausible).withColumn("readings", F.lit("plausible")))
+    scored = models.holdout_predictions(_resolved(spark, folder))
+    plausible = scored.where(F.col("temperature_c").between(lowest, highest))
+    every = models.holdout_errors(scored).withColumn("readings", F.lit("all"))
+    return every.unionByName(models.holdout_errors(plausible).withColumn("readings", F.lit("plausible")))
 
 
 def temperature_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
