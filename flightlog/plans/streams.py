@@ -50,9 +50,8 @@ def stream_late_rows(spark: SparkSession, folder: str, root: str | None = None)
 
 def stream_observatory_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     root = root or scratch_path(spark, "stream-counts")
-    relay.observatory_counts(_stream(spark, folder, FILES_PER_TRIGGER), tables.observatories(spark, folder), f"{root}/counts",
-                             f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/counts")
+    relay.observatory_counts(_stream(spark, folder, FILES_PER_TRIGGER), root, f"{root}/_checkpoint")
+    return relay.running_counts(spark, root)
 
 
 def stream_dedup_deliveries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ from flightlog.functions import units
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.operators.delivery import _exists, arrival_key, earliest_per_line
 from flightlog.operators.incremental import validated_rows
-from flightlog.operators.ingest import attach_units, kept_lines, parse_log, prepare_lookup
+from flightlog.operators.ingest import kept_lines, parse_log, prepare_lookup
 from flightlog.operators.sessions import relay_contact_sessions
 from flightlog.sources.tables import spread
 
@@ -241,18 +241,35 @@ def silence_alerts(spark: SparkSession, root: str, limit_hours: int) -> DataFram
         "observatory", "last_seen", "due_at", F.col("left").alias("watermark"))
 
 
-# Running counts with built-in streaming deduplication ------------------------
+# Running counts, each line once ------------------------------------------------
 
+COUNTED = "batch_id bigint, line_no int"
+COUNTS = "observatory string, observations bigint"
 
-def observatory_counts(stream: DataFrame, lookup: DataFrame, path: str, checkpoint: str) -> None:
-    """Valid rows deduplicated on (batch_id, line_no), counted per code; the table is replaced each epoch."""
-    valid = attach_units(kept_lines(parse_log(stream)), lookup)
-    counts = valid.dropDuplicates(["batch_id", "line_no"]).groupBy("observatory").agg(F.count("*").alias("observations"))
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def observatory_counts(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Count valid rows per code in ``<root>/counts``, each (batch_id, line_no) once.
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    ``<root>/counted`` keeps the lines counted so far, by epoch; ``counts`` has
+    what each epoch added.
+    """
+    spark = stream.sparkSession
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        rows = kept_lines(parse_log(spread(batch))).select("batch_id", "line_no", "observatory").dropDuplicates(["batch_id", "line_no"])
+        if epoch:
+            counted = _table(spark, f"{root}/counted", COUNTED).where(F.col("epoch") < epoch).select("batch_id", "line_no")
+            rows = rows.join(counted, ["batch_id", "line_no"], "left_anti")
+        rows.write.mode("overwrite").parquet(f"{root}/counted/epoch={epoch}")
+        new = spark.read.parquet(f"{root}/counted/epoch={epoch}").groupBy("observatory").agg(F.count("*").alias("observations"))
+        new.write.mode("overwrite").parquet(f"{root}/counts/epoch={epoch}")
+
+    _run(stream.writeStream.foreachBatch(process), checkpoint)
+
+
+def running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows per code counted so far."""
+    return _table(spark, f"{root}/counts", COUNTS).groupBy("observatory").agg(F.sum("observations").alias("observations"))
 
 
 # First arrival of every original batch line ----------------------------------
