@@ -61,6 +61,13 @@ def test_pairwise_score_separates_held_out_rows(spark):
     assert quality_classifier.score_documents(docs, one_sided).select("score").distinct().count() == 1
 
 
+def test_quality_ranking_learns_from_every_labelled_row(spark):
+    # Made-up texts: only one document in 30,000 is bad.
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id = 17, repeat('### ', 30), repeat('sun moon ', 15)) AS text", "IF(id = 17, 0, 1) AS quality")
+    scored = quality_classifier.score_documents(docs, quality_classifier.learn(docs, docs))
+    assert [r.doc_id for r in scored.where("predicted = 0").collect()] == [17]
+
+
 def test_languages(spark):
     stems = {"xx": ["blor", "quin", "zaff"], "yy": ["ämt", "öhr", "schlü"]}  # invented languages
     rng = np.random.default_rng(4)
