@@ -41,8 +41,11 @@ def parse_log(log: DataFrame) -> DataFrame:
     (trimmed text), x, y, t_int (integer temperature or NULL), observatory
     (trimmed, upper-cased), reasons (array of reject reasons) and rejected.
     """
-    record = clean_record(F.col("line"))
-    f_time, f_loc, f_temp, f_code = (record_field(record, i) for i in range(RECORD_FIELDS))
+    # Each step is used more than once by the next one, so the optimizer keeps them apart and computes them once.
+    fields = [f"_f_{i}" for i in range(RECORD_FIELDS)]
+    cut = log.withColumn("_record", clean_record(F.col("line")))
+    cut = cut.select("*", *[record_field(F.col("_record"), i).alias(name) for i, name in enumerate(fields)])
+    record, f_time, f_loc, f_temp, f_code = (F.col(name) for name in ["_record", *fields])
     parsed = {
         "n_fields": field_count(record),
         "blank": blank_record(record),
@@ -53,7 +56,7 @@ def parse_log(log: DataFrame) -> DataFrame:
         "t_int": parse.integer_temperature(f_temp),
         "observatory": F.upper(f_code),
     }
-    staged = log.select(*log.columns, *[expr.alias("_p_" + name) for name, expr in parsed.items()])
+    staged = cut.select(*log.columns, *[expr.alias("_p_" + name) for name, expr in parsed.items()])
     p = {name: F.col("_p_" + name) for name in parsed}
     checks: list[tuple[str, Column]] = [
         (FIELD_COUNT, p["n_fields"] != RECORD_FIELDS),
@@ -62,8 +65,9 @@ def parse_log(log: DataFrame) -> DataFrame:
         (MISSING_OBSERVATORY, p["observatory"] == ""),
         (MISSING_TEMPERATURE, p["t_int"].isNull()),
     ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
     rejected = checks[0][1] | checks[1][1] | checks[2][1] | checks[3][1]
+    found = F.split(F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in checks]), ",")
+    reasons = F.when(rejected | checks[4][1], found).otherwise(F.array().cast("array<string>"))  # most lines have none
     # The parse runs once per line in the projection above (sharing the
     # cleaned record).  Its results are passed on through a generator:
     # filters on generated columns stay above it, so the optimizer cannot copy

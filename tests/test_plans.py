@@ -2,7 +2,10 @@
 
 import re
 
-from flightlog.operators.incremental import group_lines, id_ranges
+from flightlog.operators.delivery import batch_arrival_order
+from flightlog.operators.incremental import group_lines, id_ranges, waiting_groups
+from flightlog.operators.ingest import parse_log
+from flightlog.plans import analytics, streams
 from flightlog.plans import observations as obs_jobs
 from flightlog.sources import tables
 
@@ -34,3 +37,29 @@ def test_a_commit_scans_by_ranges_of_batch_ids(spark, small):
     assert id_ranges([5], 3) == [(5, 5)]
     plan = plan_of(group_lines(tables.balloon_log(spark, small), [4]))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(batch_id,4\)", plan)
+
+
+def test_groups_of_a_commit_read_only_their_own_lines(spark, small, tmp_path):
+    log = tables.balloon_log(spark, small)
+    order = batch_arrival_order(log, tables.relay_batches(spark, small))
+    rank = {r.batch_id: r.arrival_rank for r in order.collect()}
+    size = len(rank) // 3 + 1
+    groups = [(ids, lines) for ids, lines in waiting_groups(log, order, str(tmp_path), size)]
+    assert [sorted(rank[i] for i in ids) for ids, _ in groups] == [sorted(rank.values())[k:k + size] for k in range(0, len(rank), size)]
+    assert sum(lines.count() for _, lines in groups) == log.count()
+    assert all("PartitionFilters: [isnotnull(_group" in plan_of(lines) for _, lines in groups)
+
+
+def test_parsing_is_compiled_and_extracts_no_regular_expression_groups(spark, small):
+    plan = plan_of(parse_log(tables.balloon_log(spark, small)))
+    assert re.search(r"\*\s?\(\d+\) Generate inline", plan) and "regexp_extract" not in plan
+
+
+def test_learned_models_parse_the_log_once(spark, small):
+    for job in (analytics.learned_temperature_imputation, analytics.imputation_holdout_rmse, analytics.temperature_anomaly_model):
+        assert "Generate inline" not in plan_of(job(spark, small)), job.__name__
+
+
+def test_streamed_counts_keep_no_state_by_line(spark, small, tmp_path):
+    assert streams.stream_observatory_counts(spark, small, str(tmp_path)).count() > 0
+    assert not (tmp_path / "_checkpoint" / "state").exists()
