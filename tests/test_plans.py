@@ -55,6 +55,11 @@ def test_parsing_is_compiled_and_extracts_no_regular_expression_groups(spark, sm
     assert re.search(r"\*\s?\(\d+\) Generate inline", plan) and "regexp_extract" not in plan
 
 
+def test_a_record_is_cut_into_its_fields_once(spark, small):
+    plan = plan_of(parse_log(tables.balloon_log(spark, small)).select("ts", "x", "y", "t_int", "observatory")).split("Initial Plan")[0]
+    assert "split_part" not in plan and len(re.findall(r"split\(_record#\d+, \\\|, -1\) AS", plan)) == 1
+
+
 def test_learned_models_parse_the_log_once(spark, small):
     for job in (analytics.learned_temperature_imputation, analytics.imputation_holdout_rmse, analytics.temperature_anomaly_model):
         assert "Generate inline" not in plan_of(job(spark, small)), job.__name__
