@@ -37,19 +37,10 @@ LEGACY_DATE = r"^([0-9]{4})(-([0-9]{2})(-([0-9]{2})([T ]([0-9]{2}):([0-9]{2})(:(
 
 def legacy_integer(text: Column, type_name: str = "int") -> Column:
     """Integer with any decimal fraction cut off (toward zero), no trimming."""
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(LEGACY_NUMBER), whole.try_cast(type_name))
+    return F.when(text.rlike(LEGACY_NUMBER), F.substring_index(text, ".", 1).try_cast(type_name))
 
 
 def legacy_timestamp(text: Column) -> Column:
     """``yyyy[-MM[-dd[(T| )HH:mm[:ss]]]]`` with absent parts zero; NULL unless a real date."""
-
-    def group(i: int, default: str) -> Column:
-        g = F.regexp_extract(text, LEGACY_DATE, i)
-        return F.when(g == "", F.lit(default)).otherwise(g)
-
-    normal = F.concat(
-        group(1, "0000"), F.lit("-"), group(3, "01"), F.lit("-"), group(5, "01"), F.lit("T"),
-        group(7, "00"), F.lit(":"), group(8, "00"), F.lit(":"), group(10, "00"),
-    )
-    return F.when(text.rlike(LEGACY_DATE), normal.try_cast("timestamp_ntz"))
+    rest = F.lit("0000-01-01T00:00:00").substr(F.length(text) + 1, F.lit(19))  # the parts that the text leaves out
+    return F.when(text.rlike(LEGACY_DATE), F.concat(text, rest).try_cast("timestamp_ntz"))

@@ -60,6 +60,10 @@ def test_a_record_is_cut_into_its_fields_once(spark, small):
     assert "split_part" not in plan and len(re.findall(r"split\(_record#\d+, \\\|, -1\) AS", plan)) == 1
 
 
+def test_the_legacy_report_extracts_no_regular_expression_groups(spark, small):
+    assert "regexp_extract" not in plan_of(obs_jobs.observatory_report_compat(spark, small))
+
+
 def test_learned_models_parse_the_log_once(spark, small):
     for job in (analytics.learned_temperature_imputation, analytics.imputation_holdout_rmse, analytics.temperature_anomaly_model):
         assert "Generate inline" not in plan_of(job(spark, small)), job.__name__
