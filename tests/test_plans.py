@@ -2,6 +2,7 @@
 
 import re
 
+from flightlog.operators import incremental
 from flightlog.operators.delivery import batch_arrival_order
 from flightlog.operators.incremental import group_lines, id_ranges, waiting_groups
 from flightlog.operators.ingest import parse_log
@@ -64,6 +65,15 @@ def test_the_legacy_report_extracts_no_regular_expression_groups(spark, small):
     assert "regexp_extract" not in plan_of(obs_jobs.observatory_report_compat(spark, small))
 
 
+def test_a_commit_parses_its_lines_once(spark, small, tmp_path, monkeypatch):
+    seen = []
+    validated = incremental.validated_rows
+    monkeypatch.setattr(incremental, "validated_rows", lambda parsed, lookup: seen.append(parsed.is_cached) or validated(parsed, lookup))
+    incremental.incremental_ingest(
+        spark, tables.balloon_log(spark, small), tables.relay_batches(spark, small), tables.observatories(spark, small), str(tmp_path))
+    assert seen and all(seen)
+
+
 def test_learned_models_parse_the_log_once(spark, small):
     for job in (analytics.learned_temperature_imputation, analytics.imputation_holdout_rmse, analytics.temperature_anomaly_model):
         assert "Generate inline" not in plan_of(job(spark, small)), job.__name__
