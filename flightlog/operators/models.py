@@ -28,12 +28,17 @@ def _bins(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_hour", F.date_trunc("HOUR", "ts")).withColumn("_day", F.to_date("ts"))
 
 
-def _quantiles(rows: DataFrame, keys: list[str], value: str, points: list[float]) -> DataFrame:
-    """Per group: its rows as n, and as q the smallest values that each share in ``points`` of them does not exceed.
+def _counted(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """How often (_c) each value (_v) occurs per group."""
+    return rows.groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
 
-    Equal values are counted first, so only distinct ones are sorted.
+
+def _quantiles(counted: DataFrame, keys: list[str], points: list[float]) -> DataFrame:
+    """Per group of ``_counted`` values: their number as n, and as q the smallest that each share in ``points`` of them does not exceed.
+
+    Only distinct values are sorted.
     """
-    counts = rows.groupBy(*keys, F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+    counts = counted.groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
     group = Window.partitionBy(*keys)
     upto = counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_v"))).withColumn("_all", F.sum("_c").over(group))
     return upto.groupBy(*keys).agg(
@@ -41,22 +46,26 @@ def _quantiles(rows: DataFrame, keys: list[str], value: str, points: list[float]
 
 
 def fit_time_profile(train: DataFrame, target: str = "temperature_c") -> dict[str, DataFrame]:
-    """Quartiles of ``target`` per hour, per day and for the whole flight, which also has its range."""
+    """Quartiles of ``target`` per hour and per day with enough readings, and for the whole flight, which also has its range.
+
+    Hours and days share one count of the readings, and each table is computed once, however often it is applied.
+    """
     t = _bins(train.where(F.col(target).isNotNull()))
     points = [0.25, 0.5, 0.75]
     flight = t.agg(F.percentile_approx(target, points, ACCURACY).alias("q"), F.min(target).alias("lo"), F.max(target).alias("hi"))
     flight = train.sparkSession.createDataFrame(flight.collect(), flight.schema)  # one row, computed once
-    return {"hour": _quantiles(t, ["_hour"], target, points), "day": _quantiles(t, ["_day"], target, points), "flight": flight}
+    counted = store(_counted(t, ["_hour", "_day"], target), "counted-readings")
+
+    def known(key: str, name: str) -> DataFrame:
+        return bounded_broadcast(_quantiles(counted, [key], points).where(F.col("n") >= MIN_BIN_READINGS).select(key, F.col("q").alias(name)))
+
+    return {"hour": known("_hour", "qh"), "day": known("_day", "qd"), "flight": flight}
 
 
 def apply_time_profile(rows: DataFrame, profile: dict[str, DataFrame]) -> DataFrame:
     """Adds expected_c (median) and scale_c (robust spread) from the finest bin with data."""
-    hour = bounded_broadcast(profile["hour"].where(F.col("n") >= MIN_BIN_READINGS)
-                             .select("_hour", F.col("q").alias("qh")))
-    day = bounded_broadcast(profile["day"].where(F.col("n") >= MIN_BIN_READINGS)
-                            .select("_day", F.col("q").alias("qd")))
     flight_q = profile["flight"].select("q").scalar()
-    r = _bins(rows).join(hour, "_hour", "left").join(day, "_day", "left")
+    r = _bins(rows).join(profile["hour"], "_hour", "left").join(profile["day"], "_day", "left")
     q = F.coalesce(F.col("qh"), F.col("qd"), flight_q)
     spread = (q[2] - q[0]) / 1.349
     return r.withColumn("expected_c", q[1]).withColumn("scale_c", spread).drop("_hour", "_day", "qh", "qd")
@@ -84,7 +93,7 @@ def predict_temperature(rows: DataFrame, train: DataFrame) -> DataFrame:
     """
     profile = fit_time_profile(train)
     apart = _squares(apply_time_profile(train, profile)).withColumn("_apart", F.col("temperature_c") - F.col("expected_c"))
-    differences = _quantiles(apart, ["_sx", "_sy"], "_apart", [0.5])
+    differences = _quantiles(_counted(apart, ["_sx", "_sy"], "_apart"), ["_sx", "_sy"], [0.5])
     squares = bounded_broadcast(differences.select("_sx", "_sy", (F.col("q")[0] * F.col("n") / (F.col("n") + SHRINK)).alias("_shift")))
     placed = _squares(apply_time_profile(rows, profile)).join(squares, ["_sx", "_sy"], "left")
     flight = profile["flight"]

@@ -2,7 +2,7 @@
 
 import re
 
-from flightlog.operators import incremental
+from flightlog.operators import incremental, models
 from flightlog.operators.delivery import batch_arrival_order
 from flightlog.operators.incremental import group_lines, id_ranges, waiting_groups
 from flightlog.operators.ingest import parse_log
@@ -74,6 +74,12 @@ def test_a_commit_parses_its_lines_once(spark, small, tmp_path, monkeypatch):
     assert seen and all(seen)
 
 
+def test_a_time_profile_is_computed_once_for_all_its_uses(spark, small):
+    readings = models.training_rows(models.stored_readings(obs_jobs._resolved(spark, small)))
+    profile = models.fit_time_profile(readings)
+    assert all("Scan parquet" not in plan_of(profile[part]) for part in ("hour", "day", "flight"))
+
+
 def test_learned_models_parse_the_log_once(spark, small):
     for job in (analytics.learned_temperature_imputation, analytics.imputation_holdout_rmse, analytics.temperature_anomaly_model):
         assert "Generate inline" not in plan_of(job(spark, small)), job.__name__
