@@ -2,10 +2,11 @@
 
 import re
 
-from flightlog.operators import incremental, models
+from flightlog.operators import delivery, incremental, models
 from flightlog.operators.delivery import batch_arrival_order
 from flightlog.operators.incremental import group_lines, id_ranges, waiting_groups
 from flightlog.operators.ingest import parse_log
+from flightlog.operators.tables import new_table_name
 from flightlog.plans import analytics, streams
 from flightlog.plans import observations as obs_jobs
 from flightlog.sources import tables
@@ -65,6 +66,16 @@ def test_the_legacy_report_extracts_no_regular_expression_groups(spark, small):
     assert "regexp_extract" not in plan_of(obs_jobs.observatory_report_compat(spark, small))
 
 
+def test_a_delivery_merge_compares_lines_in_one_step(spark, small, monkeypatch):
+    steps = []
+    latest = delivery.latest_per_line
+    monkeypatch.setattr(delivery, "latest_per_line", lambda rows: steps.append(1) or latest(rows))
+    name = new_table_name(spark, "lines")
+    delivery.create_line_table(spark, name)
+    delivery.merge_lines(spark, name, delivery.deliveries(tables.balloon_log(spark, small), tables.relay_batches(spark, small)))
+    assert len(steps) == 1 and spark.table(name).count() > 0
+
+
 def test_a_commit_parses_its_lines_once(spark, small, tmp_path, monkeypatch):
     seen = []
     validated = incremental.validated_rows
