@@ -159,7 +159,7 @@ def hourly_temperature(stream: DataFrame, lookup: DataFrame, batches: DataFrame,
     lookup = prepare_lookup(lookup)
 
     def readings(batch: DataFrame) -> DataFrame:
-        kept, _ = validated_rows(batch, lookup)
+        kept, _ = validated_rows(parse_log(batch), lookup)
         return kept.where(F.col("temperature").isNotNull()).select(
             "batch_id", "line_no", "ts", units.to_celsius(F.col("temperature"), F.col("temp_unit")).alias("temperature_c"))
 
