@@ -66,11 +66,9 @@ def validate_lines(stream: DataFrame, lookup: DataFrame, valid_path: str, quaran
     lookup = prepare_lookup(lookup)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = spread(batch).persist()
-        kept, rejects = validated_rows(batch, lookup)
+        kept, rejects = validated_rows(parse_log(spread(batch)), lookup)
         kept.select(*VALID_COLUMNS).write.mode("overwrite").parquet(f"{valid_path}/epoch={epoch}")
         rejects.write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
-        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
 
