@@ -11,6 +11,7 @@ from flightlog.functions.text import FIELD_TRIM
 from flightlog.operators import ingest
 from flightlog.operators.broadcast import bounded_broadcast
 from flightlog.operators.tables import replace_partitions, write_partitioned
+from flightlog.session import store
 
 TEMPERATURES = [units.CELSIUS, units.FAHRENHEIT, units.KELVIN]
 DISTANCES = [units.KM, units.MILES, units.METER]
@@ -57,6 +58,7 @@ def infer_observatory_units(obs: DataFrame) -> DataFrame:
     daily = obs.withColumn("day", F.to_date("ts")).groupBy("observatory", "day").agg(
         F.first("temp_unit").alias("temp_unit"), F.first("dist_unit").alias("dist_unit"),
         *[F.median(F.when(~F.col("repaired"), F.col(c))).alias(c) for c in ("x", "y", "t_int")])
+    daily = store(daily, "daily-medians")  # one row per code and date, read twice below
     own = daily.where(F.col("t_int").isNotNull())
     values = {
         "x_km": units.to_km(F.col("x"), F.col("dist_unit")),

@@ -99,3 +99,7 @@ def test_learned_models_parse_the_log_once(spark, small):
 def test_streamed_counts_keep_no_state_by_line(spark, small, tmp_path):
     assert streams.stream_observatory_counts(spark, small, str(tmp_path)).count() > 0
     assert not (tmp_path / "_checkpoint" / "state").exists()
+
+
+def test_units_are_inferred_from_one_parse(spark, small):
+    assert "Generate inline" not in plan_of(obs_jobs.infer_observatory_units(spark, small))
