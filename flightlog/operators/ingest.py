@@ -15,6 +15,7 @@ from pyspark.storagelevel import StorageLevel
 from flightlog.functions import parse, units
 from flightlog.functions.text import RECORD_FIELDS, blank_record, clean_record, record_field, split_record
 from flightlog.operators.broadcast import BROADCAST_ROW_LIMIT, bounded_broadcast
+from flightlog.session import store
 from flightlog.sources.stations import read_stations
 
 # Reject reasons, in the order they are reported.
@@ -233,6 +234,17 @@ def observations(enriched: DataFrame) -> DataFrame:
     return enriched.select(*OBSERVATION_COLUMNS)
 
 
+def ingest_once(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``ingest`` without the location's text, from kept lines that are parsed and written once.
+
+    For jobs that read the rows several times, as a range partitioning does to
+    find its bounds: each time would parse the log again.
+    """
+    flags = ["blank", "rejected"]
+    kept = store(kept_lines(parse_log(log)).select("batch_id", "line_no", "ts", "observatory", "x", "y", "t_int", *flags), "kept-lines")
+    return ingest(kept, lookup, parsed=kept)
+
+
 def resolve_units(enriched: DataFrame) -> DataFrame:
     """Units and station of every code seen among kept rows, with its row count."""
     return enriched.groupBy("observatory").agg(

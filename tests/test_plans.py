@@ -2,7 +2,9 @@
 
 import re
 
-from flightlog.operators import delivery, incremental, models
+import pytest
+
+from flightlog.operators import area, corrections, delivery, incremental, models, ranges, report
 from flightlog.operators.delivery import batch_arrival_order
 from flightlog.operators.incremental import group_lines, id_ranges, waiting_groups
 from flightlog.operators.ingest import parse_log
@@ -103,3 +105,14 @@ def test_streamed_counts_keep_no_state_by_line(spark, small, tmp_path):
 
 def test_units_are_inferred_from_one_parse(spark, small):
     assert "Generate inline" not in plan_of(obs_jobs.infer_observatory_units(spark, small))
+
+
+@pytest.mark.parametrize("module, step, job", [
+    (report, "write_by_day", obs_jobs.partition_observations_by_day),
+])
+def test_publishing_reads_lines_that_are_parsed_already(spark, small, monkeypatch, module, step, job):
+    plans = []
+    publish = getattr(module, step)
+    monkeypatch.setattr(module, step, lambda rows, *rest: plans.append(plan_of(rows)) or publish(rows, *rest))
+    assert job(spark, small).count() > 0
+    assert len(plans) == 1 and "Generate inline" not in plans[0]
