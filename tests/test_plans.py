@@ -111,6 +111,7 @@ def test_units_are_inferred_from_one_parse(spark, small):
     (report, "write_by_day", obs_jobs.partition_observations_by_day),
     (area, "publish_by_area", obs_jobs.observations_by_area),
     (ranges, "summarize_days", obs_jobs.date_range_figures),
+    (corrections, "publish", obs_jobs.restate_corrected_units),
 ])
 def test_publishing_reads_lines_that_are_parsed_already(spark, small, monkeypatch, module, step, job):
     plans = []
