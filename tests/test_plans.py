@@ -112,6 +112,7 @@ def test_units_are_inferred_from_one_parse(spark, small):
     (area, "publish_by_area", obs_jobs.observations_by_area),
     (ranges, "summarize_days", obs_jobs.date_range_figures),
     (corrections, "publish", obs_jobs.restate_corrected_units),
+    (corrections, "publish", obs_jobs.withdraw_faulty_batches),
 ])
 def test_publishing_reads_lines_that_are_parsed_already(spark, small, monkeypatch, module, step, job):
     plans = []
