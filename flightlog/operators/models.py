@@ -73,7 +73,7 @@ def apply_time_profile(rows: DataFrame, profile: dict[str, DataFrame]) -> DataFr
 
 def stored_readings(obs: DataFrame) -> DataFrame:
     """The columns that the models read, written once: fitting takes several passes, and each would parse the log again."""
-    return store(obs.select("batch_id", "line_no", "ts", "observatory", "x_km", "y_km", "temperature_c", "repaired"), "readings")
+    return store(obs.select("batch_id", "line_no", "ts", "observatory", "x_km", "y_km", "temperature_c", "repaired"), "readings", "snappy")
 
 
 def training_rows(obs: DataFrame) -> DataFrame:

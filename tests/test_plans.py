@@ -64,6 +64,11 @@ def test_a_record_is_cut_into_its_fields_once(spark, small):
     assert "split_part" not in plan and len(re.findall(r"split\(_record#\d+, \\\|, -1\) AS", plan)) == 1
 
 
+def test_stored_readings_are_compressed_fast(spark, small):
+    files = models.stored_readings(obs_jobs._resolved(spark, small)).inputFiles()
+    assert files and all(f.endswith(".snappy.parquet") for f in files)
+
+
 def test_the_legacy_report_extracts_no_regular_expression_groups(spark, small):
     assert "regexp_extract" not in plan_of(obs_jobs.observatory_report_compat(spark, small))
 
