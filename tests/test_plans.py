@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from flightlog.operators import area, corrections, delivery, incremental, models, ranges, report
+from flightlog.operators import area, corrections, delivery, incremental, ingest, models, ranges, report
 from flightlog.operators.delivery import batch_arrival_order
 from flightlog.operators.incremental import group_lines, id_ranges, waiting_groups
 from flightlog.operators.ingest import parse_log
@@ -64,6 +64,16 @@ def test_a_record_is_cut_into_its_fields_once(spark, small):
     assert "split_part" not in plan and len(re.findall(r"split\(_record#\d+, \\\|, -1\) AS", plan)) == 1
 
 
+def test_tables_are_written_from_one_parse_that_keeps_the_text_of_rejected_lines_only(spark, small, tmp_path, monkeypatch):
+    stored = []
+    store = ingest.store
+    monkeypatch.setattr(ingest, "store", lambda *args: stored.append(store(*args)) or stored[-1])
+    ingest.write_tables(tables.balloon_log(spark, small), tables.observatories(spark, small), str(tmp_path))
+    assert len(stored) == 1
+    assert stored[0].where("(line is not null) <> rejected or (reasons is not null) <> rejected").count() == 0
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == stored[0].where("rejected").count() > 0
+
+
 def test_stored_readings_are_compressed_fast(spark, small):
     files = models.stored_readings(obs_jobs._resolved(spark, small)).inputFiles()
     assert files and all(f.endswith(".snappy.parquet") for f in files)
