@@ -74,6 +74,10 @@ def test_tables_are_written_from_one_parse_that_keeps_the_text_of_rejected_lines
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == stored[0].where("rejected").count() > 0
 
 
+def test_impossible_legs_are_found_once(spark, small):
+    assert "Window" not in plan_of(obs_jobs.speed_outliers(spark, small))
+
+
 def test_stored_readings_are_compressed_fast(spark, small):
     files = models.stored_readings(obs_jobs._resolved(spark, small)).inputFiles()
     assert files and all(f.endswith(".snappy.parquet") for f in files)
